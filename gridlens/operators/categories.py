@@ -14,7 +14,8 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
     """Give each group's periods one row per listed category.
 
     ``totals`` holds at most one row per (keys, period, category).  The periods of
-    a group are those in ``totals`` (or in ``periods`` when given).  Categories not
+    a group are those in ``totals``, or exactly those in ``periods`` when given;
+    whether a category occurs in a group is judged over all rows of ``totals``.  Categories not
     in the list are dropped.  ``fill`` decides what a missing cell becomes:
 
     - ``"absent"``: a category missing from the whole group is 0, one missing
@@ -31,14 +32,16 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
     cats = [F.lit(c) for c in categories]
     base = (totals.where(F.col(category).isin(list(categories)))
                   .select(*group, category, F.col(value).cast("double").alias("_v"),
-                          F.lit(True).alias("_present")))
+                          F.lit(True).alias("_present"), F.lit(periods is None).alias("_spine")))
     spine = ((periods if periods is not None else totals).select(*group)
              .withColumn(category, F.explode(F.array(*cats)))
              .withColumn("_v", F.lit(None).cast("double"))
-             .withColumn("_present", F.lit(False)))
+             .withColumn("_present", F.lit(False))
+             .withColumn("_spine", F.lit(True)))
     combined = (base.unionByName(spine)
                     .groupBy(*group, category)
-                    .agg(F.sum("_v").alias("_v"), F.max("_present").alias("_present")))
+                    .agg(F.sum("_v").alias("_v"), F.max("_present").alias("_present"),
+                         F.max("_spine").alias("_spine")))
     if fill == "all":
         out = combined.withColumn(value, F.coalesce("_v", F.lit(0.0)))
     elif fill == "none":
@@ -53,7 +56,7 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
             out = out.where("_anywhere").withColumn(value, F.col("_v"))
     else:
         raise ValueError(f"unknown fill rule {fill!r}")
-    return out.select(*group, category, value)
+    return out.where("_spine").select(*group, category, value)
 
 
 def first_match(catalog: DataFrame, targets: Sequence[str], name: str = "name",
