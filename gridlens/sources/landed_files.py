@@ -44,8 +44,12 @@ def decoded_lines(lines: DataFrame, file_names: Sequence[str] | None = None) ->
     )
 
 
-def csv_cells(text: Column | str, max_columns: int = 64) -> Column:
-    """The cells of one CSV line as array<string> (blank cells are null)."""
+def csv_cells(text: Column | str, max_columns: int = 16) -> Column:
+    """The first ``max_columns`` cells of one CSV line as array<string> (blank cells are null).
+
+    Spark's CSV parser drops tokens beyond the schema and pads short lines with
+    nulls, so the width only needs to cover the columns a report reads.
+    """
     schema = ", ".join(f"c{i} string" for i in range(max_columns))
     parsed = F.from_csv(F.col(text) if isinstance(text, str) else text, schema, _CSV_OPTIONS)
     return F.array(*[parsed[f"c{i}"] for i in range(max_columns)])
@@ -57,7 +61,7 @@ def is_blank(text: Column | str) -> Column:
 
 
 def landed_csv(lines: DataFrame, file_name: str, header_line: int,
-               lower_header: bool = False, max_columns: int = 64) -> DataFrame:
+               lower_header: bool = False, max_columns: int = 16) -> DataFrame:
     """Rows of one landed CSV file after its header line.
 
     Lines up to ``header_line`` are skipped (blank ones included), the header's
