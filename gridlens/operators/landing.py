@@ -51,6 +51,11 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table with its declared schema (so partition values stay text)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
                   order: str, partition_column: str) -> DataFrame:
     """Apply a batch of landed rows to the current table at ``table_path``.
@@ -66,12 +71,14 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys:
     Returns the batch's merged rows (the new content of the touched partitions).
     """
     columns = [c for c in batch.columns]
+    # The touched months are few (bounded by the calendar), so listing them on the
+    # driver lets Parquet prune the existing table's partitions statically.
     touched = sorted(r[0] for r in batch.select(partition_column).distinct().collect())
     if not touched:
         return batch.limit(0)
     combined = batch
     if _table_exists(spark, table_path):
-        existing = (spark.read.parquet(table_path)
+        existing = (_read(spark, table_path, batch.schema)
                     .where(F.col(partition_column).isin(touched))
                     .select(*columns))
         combined = existing.unionByName(batch)
@@ -84,6 +91,6 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys:
     return merged
 
 
-def read_current(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a current table written by :func:`upsert_latest`, in the given column order."""
-    return spark.read.parquet(table_path).select(*columns)
+def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """Read a current table written by :func:`upsert_latest`, with its declared schema and column order."""
+    return _read(spark, table_path, schema).select(*schema.fieldNames())
