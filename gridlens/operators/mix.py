@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.text import map_values
+
 
 def share_of_total(df: DataFrame, group: Sequence[str], value: str, out: str = "share",
                    scale: float = 1.0) -> DataFrame:
@@ -54,3 +56,19 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
         df = df.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r")
     ranked = rank_rows(df, group, order, out)
     return ranked.where(F.col(out) <= k)
+
+
+def period_mix_shares(rows: DataFrame, mapping: dict[str, str], category: str = "code",
+                      keys: Sequence[str] = (), period: str = "year", value: str = "value"
+                      ) -> DataFrame:
+    """(keys..., period, source, value, share) for the sources present in each period.
+
+    ``mapping`` sends a row's category to a source; unmapped rows are dropped
+    before the sum.  The share is the source's value over its period's total,
+    null when that total is 0.
+    """
+    mapped = rows.select(*keys, period, map_values(category, mapping).alias("source"), value)
+    totals = (mapped.where(F.col("source").isNotNull())
+                    .groupBy(*keys, period, "source").agg(F.sum(value).alias("value")))
+    return share_of_total(totals, [*keys, period], "value").select(
+        *keys, period, "source", "value", "share")

@@ -21,6 +21,8 @@ from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
 from gridlens.operators.mix import ordinal_of, share_of_total
 from gridlens.plans.generation import latest_year_rank_of
+from gridlens.session import work_path
+from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import read_table
 from gridlens.vocab import CAPACITY_SOURCES, MW_PER_GW, OTHER_SOURCE, TECHNOLOGY_SOURCES
 
@@ -92,9 +94,12 @@ def capacity_gw_of(snapshots: DataFrame, active_only: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def capacity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-end national net summer capacity share of eleven sources."""
-    return capacity_shares_of(_snapshots(spark, data_dir)).select("year", "source", "share")
+def capacity_shares(spark: SparkSession, data_dir: str, table_path: str | None = None
+                    ) -> DataFrame:
+    """Year-end national net summer capacity share of eleven sources, written as a table."""
+    shares = capacity_shares_of(_snapshots(spark, data_dir)).select("year", "source", "share")
+    path = write_table(shares, table_path or work_path(spark, "capacity_shares"))
+    return spark.read.parquet(path)
 
 
 def capacity_gw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,12 @@ from gridlens.functions.text import classify_keywords, map_values, year_prefix
 from gridlens.operators.categories import first_match
 from gridlens.operators.quality import check_status
 from gridlens.operators.reshape import pivot_unique, unique_rows
-from gridlens.sources.api_pages import facet_catalog, latest_facet_catalog, page_records
+from gridlens.sources.api_pages import (
+    facet_catalog,
+    latest_facet_catalog,
+    page_records,
+    rejected_responses,
+)
 from gridlens.sources.tables import read_table
 from gridlens.vocab import (
     FAMILY_KEYWORDS,
@@ -204,3 +209,8 @@ def product_unit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("period").alias("last_period"),
         F.count_if(missing).alias("missing"),
     )
+
+
+def rejected_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed total-energy responses that add no records, with the reason (errors, retries, no envelope)."""
+    return rejected_responses(_responses(spark, data_dir))

@@ -20,6 +20,8 @@ from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
 from gridlens.operators.mix import ordinal_of, rank_rows, share_of_total, stack_bands
 from gridlens.operators.quality import check_status
+from gridlens.session import work_path
+from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import read_table
 from gridlens.vocab import FUEL_CODE_SOURCES, GENERATION_SOURCES
 
@@ -81,9 +83,16 @@ def latest_year_rank_of(shares: DataFrame, value: str = "share") -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def generation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly national net generation and share of each of nine sources."""
-    return generation_shares_of(_records(spark, data_dir))
+def generation_shares(spark: SparkSession, data_dir: str, table_path: str | None = None
+                      ) -> DataFrame:
+    """Yearly national net generation and share of each of nine sources, written as a table.
+
+    The result goes to ``table_path`` (default: a new folder under the shared
+    checkpoint folder) and is returned as read back from it.
+    """
+    path = write_table(generation_shares_of(_records(spark, data_dir)),
+                       table_path or work_path(spark, "generation_shares"))
+    return spark.read.parquet(path)
 
 
 def generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from gridlens.operators.categories import complete_categories
 from gridlens.operators.mix import ordinal_of, stack_bands
 from gridlens.operators.quality import check_status
 from gridlens.plans.capacity import capacity_gw_of
+from gridlens.session import work_path
+from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import read_table
 from gridlens.vocab import CAPACITY_SOURCES, STATEMENT_SOURCES, STATEMENT_SUFFIX
 
@@ -62,9 +64,12 @@ def year_end_capacity_shares_of(statements: DataFrame, from_year: int = SHARES_F
     return figures.select("year", "source", F.when(total != 0, F.col("value") / total).alias("share"))
 
 
-def year_end_capacity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-end capacity shares of eleven sources from the sector statement, from 2000 on."""
-    return year_end_capacity_shares_of(_statements(spark, data_dir))
+def year_end_capacity_shares(spark: SparkSession, data_dir: str, table_path: str | None = None
+                             ) -> DataFrame:
+    """Year-end capacity shares of eleven sources from the sector statement, from 2000 on, written as a table."""
+    path = write_table(year_end_capacity_shares_of(_statements(spark, data_dir)),
+                       table_path or work_path(spark, "year_end_capacity_shares"))
+    return spark.read.parquet(path)
 
 
 def year_end_capacity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
