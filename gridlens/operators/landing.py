@@ -52,45 +52,56 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table with its declared schema (so partition values stay text)."""
+    """Read a table with a declared schema (partition values are not type-inferred)."""
     return spark.read.schema(schema).parquet(path)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
-                  order: str, partition_column: str) -> DataFrame:
+                  order: str, partition: tuple[str, Column]) -> list:
     """Apply a batch of landed rows to the current table at ``table_path``.
 
     Per key the row with the greatest ``order`` wins, whether it is already in
     the table or in the batch, so applying a batch twice, or the input in any
-    number of increments in landing order, gives the same table.  The table is
-    partitioned by ``partition_column`` (a month); only the partitions the batch
-    touches are read, merged and rewritten (dynamic partition overwrite).  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    write, so the write never reads the files it replaces.
+    number of increments in landing order, gives the same table.
 
-    Returns the batch's merged rows (the new content of the touched partitions).
+    The table is partitioned by ``partition`` (a name and an expression derived
+    from the key, such as the year of the month).  Only the partitions the batch
+    touches are read, merged and rewritten, with dynamic partition overwrite:
+    Spark writes the new files to a staging folder and swaps the touched
+    partitions in at job commit, after every task has finished reading the old
+    ones.  Partitions hold whole key groups because the partition value is a
+    function of the key.
+
+    Returns the partition values the batch touched.
     """
-    columns = [c for c in batch.columns]
-    # The touched months are few (bounded by the calendar), so listing them on the
+    name, expr = partition
+    staged = batch.withColumn(name, expr)
+    # The touched partitions are few (years of landing), so listing them on the
     # driver lets Parquet prune the existing table's partitions statically.
-    touched = sorted(r[0] for r in batch.select(partition_column).distinct().collect())
+    touched = sorted(r[0] for r in staged.select(name).distinct().collect())
     if not touched:
-        return batch.limit(0)
-    combined = batch
+        return []
+    columns = staged.columns
+    combined = staged
     if _table_exists(spark, table_path):
-        existing = (_read(spark, table_path, batch.schema)
-                    .where(F.col(partition_column).isin(touched))
+        existing = (_read(spark, table_path, staged.schema)
+                    .where(F.col(name).isin(touched))
                     .select(*columns))
-        combined = existing.unionByName(batch)
+        combined = existing.unionByName(staged)
     merged = latest_per_key(combined, keys, order, [c for c in columns if c not in keys])
-    merged = merged.select(*columns).checkpoint(eager=True)
-    (merged.write.mode("overwrite")
+    (merged.select(*columns)
+           .repartition(name)
+           .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_column)
+           .partitionBy(name)
            .parquet(table_path))
-    return merged
+    return touched
 
 
 def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Read a current table written by :func:`upsert_latest`, with its declared schema and column order."""
-    return _read(spark, table_path, schema).select(*schema.fieldNames())
+    """Read a current table written by :func:`upsert_latest` in its declared column order.
+
+    The partition column is read as declared by the table (not inferred from
+    folder names) and left out of the result.
+    """
+    return spark.read.parquet(table_path).select(*schema.fieldNames())

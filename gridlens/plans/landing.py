@@ -12,7 +12,7 @@ the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -24,7 +24,11 @@ from gridlens.session import work_path
 from gridlens.sources.schemas import GENERATION_RECORDS, GENERATOR_SNAPSHOTS
 from gridlens.sources.tables import read_table
 
-MONTH = "period"
+# Current tables are partitioned by the year of the record's month: a batch of
+# late or revised records rewrites only the years it touches.
+def year_partition() -> tuple[str, Column]:
+    """The partition of a current table: the year of the record's month."""
+    return "year", F.substring("period", 1, 4)
 
 
 CURRENT_GENERATION = StructType([
@@ -75,16 +79,18 @@ def land_generation_batch(spark: SparkSession, batch: DataFrame, table_path: str
                           quarantine_path: str) -> None:
     """Apply one batch of landed generation records to the current table and the quarantine."""
     upsert_latest(spark, quarantined_generation(batch), quarantine_path,
-                  [*RECORD_KEY, "fetched_at"], "fetched_at", MONTH)
-    upsert_latest(spark, typed_generation(batch), table_path, RECORD_KEY, "fetched_at", MONTH)
+                  [*RECORD_KEY, "fetched_at"], "fetched_at", year_partition())
+    upsert_latest(spark, typed_generation(batch), table_path, RECORD_KEY, "fetched_at",
+                  year_partition())
 
 
 def land_generator_batch(spark: SparkSession, batch: DataFrame, table_path: str,
                          quarantine_path: str) -> None:
     """Apply one batch of landed inventory records to the current table and the quarantine."""
     upsert_latest(spark, quarantined_generators(batch), quarantine_path,
-                  [*SNAPSHOT_KEY, "fetched_at"], "fetched_at", MONTH)
-    upsert_latest(spark, typed_generators(batch), table_path, SNAPSHOT_KEY, "fetched_at", MONTH)
+                  [*SNAPSHOT_KEY, "fetched_at"], "fetched_at", year_partition())
+    upsert_latest(spark, typed_generators(batch), table_path, SNAPSHOT_KEY, "fetched_at",
+                  year_partition())
 
 
 def land_generation_records(spark: SparkSession, data_dir: str, table_path: str | None = None,

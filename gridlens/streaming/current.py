@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.text import map_values
@@ -24,6 +24,7 @@ from gridlens.plans.generation import RECORD_KEY
 from gridlens.plans.landing import (
     CURRENT_GENERATION,
     CURRENT_GENERATORS,
+    year_partition,
     typed_generation,
     typed_generators,
 )
@@ -31,7 +32,6 @@ from gridlens.session import data_path, work_path
 from gridlens.sources.schemas import GENERATION_RECORDS, GENERATOR_SNAPSHOTS
 from gridlens.vocab import FUEL_CODE_SOURCES
 
-MONTH = "period"
 
 
 def landed_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None
@@ -58,7 +58,7 @@ def stream_current_generation(spark: SparkSession, source: str, table_path: str,
     """Stream landed generation records into the current plant-fuel-month table; return it."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch.sparkSession, typed_generation(batch), table_path, RECORD_KEY,
-                      "fetched_at", MONTH)
+                      "fetched_at", year_partition())
 
     run_until_caught_up(landed_stream(spark, source, GENERATION_RECORDS, files_per_batch),
                         apply, checkpoint)
@@ -70,7 +70,7 @@ def stream_current_generators(spark: SparkSession, source: str, table_path: str,
     """Stream landed inventory records into the current generator-month table; return it."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch.sparkSession, typed_generators(batch), table_path, SNAPSHOT_KEY,
-                      "fetched_at", MONTH)
+                      "fetched_at", year_partition())
 
     run_until_caught_up(landed_stream(spark, source, GENERATOR_SNAPSHOTS, files_per_batch),
                         apply, checkpoint)
@@ -92,19 +92,23 @@ def stream_monthly_totals(spark: SparkSession, source: str, table_path: str, tot
     """Stream generation records and keep monthly totals per state and source up to date.
 
     Each micro-batch upserts the current records of mapped fuel codes, then
-    recomputes the totals of exactly the months it touched from the current
+    recomputes the totals of exactly the years it touched from the current
     table, so a late or revised record replaces its earlier contribution.
     """
+    name, _ = year_partition()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         mapped = batch.where(F.col("fueltypeid").isin(list(FUEL_CODE_SOURCES)))
-        merged = upsert_latest(session, typed_generation(mapped), table_path, RECORD_KEY,
-                               "fetched_at", MONTH)
-        touched = merged.select(MONTH).distinct()
-        current = read_current(session, table_path, CURRENT_GENERATION).join(touched, MONTH, "left_semi")
-        (monthly_totals_of(current).write.mode("overwrite")
+        touched = upsert_latest(session, typed_generation(mapped), table_path, RECORD_KEY,
+                                "fetched_at", year_partition())
+        if not touched:
+            return
+        current = spark.read.parquet(table_path).where(F.col(name).isin(touched))
+        totals = monthly_totals_of(current).withColumn(name, year_partition()[1])
+        (totals.repartition(name).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH).parquet(totals_path))
+            .partitionBy(name).parquet(totals_path))
 
     run_until_caught_up(landed_stream(spark, source, GENERATION_RECORDS, files_per_batch),
                         apply, checkpoint)
