@@ -67,3 +67,22 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (a, e)
             else:
                 assert x == y, (a, e)
+
+
+def make_tables(spark: SparkSession, folder: str, tables: dict[str, list[dict]]) -> str:
+    """Write small hand-built landed tables as ``<folder>/<name>.parquet`` with their declared schemas.
+
+    Columns left out of a row are null.
+    """
+    from gridlens.sources.schemas import SCHEMAS
+
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        (spark.createDataFrame(data, schema).coalesce(1)
+              .write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet")))
+    return folder
+
+
+def ts(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
