@@ -59,3 +59,21 @@ def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str,
         out.append(F.when(F.count_if(hit) > 1, F.raise_error(message))
                     .otherwise(F.max(F.when(hit, F.col(value)))).alias(col))
     return df.groupBy(*index).agg(*out)
+
+
+def select_present(df: DataFrame, renames: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Keep ``keep`` plus the columns of ``renames`` that exist, renamed; absent ones are skipped.
+
+    Landed tables gain and lose optional columns between releases; a report that
+    tolerates that selects what is there instead of failing.
+    """
+    present = [F.col(f"`{old}`").alias(new) for old, new in renames.items() if old in df.columns]
+    return df.select(*[F.col(f"`{c}`") for c in keep], *present)
+
+
+def resolve_column(df: DataFrame, candidates: Sequence[str]) -> str:
+    """The first of ``candidates`` that the table has; an error naming them all if none does."""
+    for name in candidates:
+        if name in df.columns:
+            return name
+    raise ValueError(f"none of the columns {list(candidates)} is present; have {df.columns}")
