@@ -89,8 +89,10 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys:
                     .select(*columns))
         combined = existing.unionByName(staged)
     merged = latest_per_key(combined, keys, order, [c for c in columns if c not in keys])
+    # REBALANCE lets adaptive execution size the output files: small years share a
+    # task, a large year is split over many tasks instead of landing in one.
     (merged.select(*columns)
-           .repartition(name)
+           .hint("rebalance", name)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(name)

@@ -39,8 +39,10 @@ def build_session(master: str | None = None, app_name: str = "gridlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session has none (local runs and tests), a fresh folder is created
-    and registered, so ``DataFrame.checkpoint()`` works as well.
+    On a cluster the setting must name a folder every executor can reach; a
+    machine-local folder would lose data with its machine, so an unset value is
+    an error there.  Only a local-mode session (a laptop, a test) without the
+    setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or "
+                               "object storage) before running jobs that write intermediate tables")
         configured = tempfile.mkdtemp(prefix="gridlens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

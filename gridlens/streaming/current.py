@@ -106,7 +106,7 @@ def stream_monthly_totals(spark: SparkSession, source: str, table_path: str, tot
             return
         current = spark.read.parquet(table_path).where(F.col(name).isin(touched))
         totals = monthly_totals_of(current).withColumn(name, year_partition()[1])
-        (totals.repartition(name).write.mode("overwrite")
+        (totals.hint("rebalance", name).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(name).parquet(totals_path))
 
