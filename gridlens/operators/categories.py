@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 
 def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, category: str,
-                        value: str, categories: Sequence[str], fill: str = "absent",
-                        periods: DataFrame | None = None) -> DataFrame:
+                        value: str, categories: Sequence[str], fill: str = "absent") -> DataFrame:
     """Give each group's periods one row per listed category.
 
-    ``totals`` holds at most one row per (keys, period, category).  The periods of
-    a group are those in ``totals``, or exactly those in ``periods`` when given;
-    whether a category occurs in a group is judged over all rows of ``totals``.  Categories not
-    in the list are dropped.  ``fill`` decides what a missing cell becomes:
+    ``totals`` holds at most one row per (keys, period, category); a group's
+    periods are those with any row in ``totals`` (listed category or not), and
+    whether a category occurs in a group is judged over all of its rows.
+    Categories not in the list get no rows.  ``fill`` decides what a missing
+    cell becomes:
 
     - ``"absent"``: a category missing from the whole group is 0, one missing
       only in some periods is null;
@@ -25,23 +25,20 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
     - ``"present"``: only categories occurring somewhere in the group get rows;
       missing cells are null.
 
-    Works on aggregated data (a handful of rows per period), so the extra rows
-    and the window over (keys, category) are cheap.
+    Each input row is expanded into one row per listed category (its own value
+    in its own category, nulls elsewhere) and the expansion is summed back per
+    cell, so the input is read once and no separate grid of periods is built.
+    This runs on aggregated data: a handful of rows per period.
     """
     group = [*keys, period]
-    cats = [F.lit(c) for c in categories]
-    base = (totals.where(F.col(category).isin(list(categories)))
-                  .select(*group, category, F.col(value).cast("double").alias("_v"),
-                          F.lit(True).alias("_present"), F.lit(periods is None).alias("_spine")))
-    spine = ((periods if periods is not None else totals).select(*group)
-             .withColumn(category, F.explode(F.array(*cats)))
-             .withColumn("_v", F.lit(None).cast("double"))
-             .withColumn("_present", F.lit(False))
-             .withColumn("_spine", F.lit(True)))
-    combined = (base.unionByName(spine)
-                    .groupBy(*group, category)
-                    .agg(F.sum("_v").alias("_v"), F.max("_present").alias("_present"),
-                         F.max("_spine").alias("_spine")))
+    own = F.col(category)
+    cells = [F.struct(F.lit(c).alias(category),
+                      F.when(own == F.lit(c), F.col(value)).cast("double").alias("_v"),
+                      F.coalesce(own == F.lit(c), F.lit(False)).alias("_present"))
+             for c in categories]
+    expanded = totals.select(*group, F.explode(F.array(*cells)).alias("_c")).select(*group, "_c.*")
+    combined = (expanded.groupBy(*group, category)
+                        .agg(F.sum("_v").alias("_v"), F.max("_present").alias("_present")))
     if fill == "all":
         out = combined.withColumn(value, F.coalesce("_v", F.lit(0.0)))
     elif fill == "none":
@@ -56,7 +53,7 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
             out = out.where("_anywhere").withColumn(value, F.col("_v"))
     else:
         raise ValueError(f"unknown fill rule {fill!r}")
-    return out.where("_spine").select(*group, category, value)
+    return out.select(*group, category, value)
 
 
 def first_match(catalog: DataFrame, targets: Sequence[str], name: str = "name",

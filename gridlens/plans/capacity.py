@@ -60,18 +60,15 @@ def current_capacity(snapshots: DataFrame, december_only: bool = True,
                           "technology", technology_source().alias("source"), "mw", *extra)
 
 
-def year_end_totals(snapshots: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(sum of MW per keys, year and source without Other; the December years present)."""
+def year_end_totals(snapshots: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sum of MW per keys, December year and source, Other included (it marks the year as present)."""
     current = current_capacity(snapshots, True, keys)
-    totals = (current.where(F.col("source") != OTHER_SOURCE)
-                     .groupBy(*keys, "year", "source").agg(F.sum("mw").alias("value")))
-    years = current.select(*keys, "year").distinct()
-    return totals, years
+    return current.groupBy(*keys, "year", "source").agg(F.sum("mw").alias("value"))
 
 
 def capacity_shares_of(snapshots: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Year-end shares of eleven sources; years whose total is not above 0 are dropped."""
-    totals, _ = year_end_totals(snapshots, keys)
+    totals = year_end_totals(snapshots, keys)
     complete = complete_categories(totals, keys, "year", "source", "value", CAPACITY_SOURCES, "absent")
     total = F.sum("value").over(Window.partitionBy(*keys, "year"))
     positive = complete.withColumn("_total", total).where(F.col("_total") > 0)
@@ -81,9 +78,8 @@ def capacity_shares_of(snapshots: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 def capacity_gw_of(snapshots: DataFrame, active_only: bool = True) -> DataFrame:
     """Year-end GW per December year and source; optionally only sources above 0 in some year."""
-    totals, years = year_end_totals(snapshots)
-    complete = complete_categories(totals, [], "year", "source", "value", CAPACITY_SOURCES, "none",
-                                   periods=years)
+    totals = year_end_totals(snapshots)
+    complete = complete_categories(totals, [], "year", "source", "value", CAPACITY_SOURCES, "none")
     gw = complete.withColumn("gw", F.col("value") / F.lit(MW_PER_GW))
     if active_only:
         gw = (gw.withColumn("_peak", F.max("gw").over(Window.partitionBy("source")))
@@ -171,19 +167,21 @@ def capacity_retirements_by_year(spark: SparkSession, data_dir: str) -> DataFram
 def inventory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month from the first to the last: current records, generators, plants and raw landings.
 
-    A month without records appears with zeros.
+    One pass: the latest-landing aggregate also counts each key's landings, so
+    raw and current counts come from the same shuffle.  A month without records
+    appears with zeros.
     """
     snapshots = _snapshots(spark, data_dir)
-    landings = snapshots.groupBy("period").agg(F.count(F.lit(1)).alias("landings"))
-    current = latest_per_key(snapshots, SNAPSHOT_KEY, "fetched_at", {"status": F.col("status")})
-    per_plant = current.groupBy("period", "plant_id").agg(F.count(F.lit(1)).alias("n"))
+    per_key = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("landings"))
+    per_plant = per_key.groupBy("period", "plant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("landings").alias("landings"))
     per_month = per_plant.groupBy("period").agg(
-        F.sum("n").alias("records"), F.count(F.lit(1)).alias("plants"))
-    bounds = landings.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    months = bounds.select(F.explode(F.sequence(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("plants"),
+        F.sum("landings").alias("landings"))
+    bounds = per_month.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+    spine = bounds.select(F.explode(F.sequence(
         F.to_date("lo", "yyyy-MM"), F.to_date("hi", "yyyy-MM"), F.expr("INTERVAL 1 MONTH"))).alias("m"))
-    spine = months.select(F.date_format("m", "yyyy-MM").alias("period"))
-    joined = spine.join(per_month, "period", "left").join(landings, "period", "left")
+    joined = spine.select(F.date_format("m", "yyyy-MM").alias("period")).join(per_month, "period", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "period",

@@ -91,10 +91,11 @@ def monthly_fossil_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_series(records: DataFrame, msns: Sequence[str] | None = None,
                   from_period: str | None = None) -> DataFrame:
-    """(msn, year, value): yearly sums of the monthly numbers on one complete year axis.
+    """(msn, year, value, months): yearly sums of the monthly numbers on one complete year axis.
 
     Every year from the smallest to the greatest among the records appears for
-    every series; a year without numbers is 0.
+    every series; a year without numbers is 0.  ``months`` counts the year's
+    records (0 for a filled gap), so a check against the detail needs no second pass.
     """
     rows = records
     if msns is not None:
@@ -102,43 +103,42 @@ def annual_series(records: DataFrame, msns: Sequence[str] | None = None,
     if from_period is not None:
         rows = rows.where(F.col("period") >= from_period)
     yearly = rows.groupBy("msn", year_prefix("period").alias("year")).agg(
-        F.sum(to_number("value")).alias("value"))
+        F.sum(to_number("value")).alias("value"), F.count(F.lit(1)).alias("months"))
     lo = yearly.select(F.min("year")).scalar()
     hi = yearly.select(F.max("year")).scalar()
     series = yearly.select("msn").distinct()
     spine = series.select("msn", F.explode(F.sequence(lo, hi)).alias("year"))
     joined = spine.join(yearly, ["msn", "year"], "left")
     return joined.select("msn", F.col("year").cast("int").alias("year"),
-                         F.coalesce("value", F.lit(0.0)).alias("value"))
+                         F.coalesce("value", F.lit(0.0)).alias("value"),
+                         F.coalesce("months", F.lit(0).cast("long")).alias("months"))
 
 
 def annual_energy_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual totals (trillion Btu) of every national monthly series, gaps as zero."""
     records = page_records(_responses(spark, data_dir))
-    return annual_series(records).withColumnRenamed("value", "tbtu")
+    return annual_series(records).select("msn", "year", F.col("value").alias("tbtu"))
 
 
 def national_fossil_annual(records: DataFrame, to_year: int = COMPARE_TO_YEAR) -> DataFrame:
     """(msn, year, quad_btu): coal, gas and oil yearly sums from 1980-01, in quadrillion Btu."""
     annual = annual_series(records, list(NATIONAL_FOSSIL_MSN), f"{COMPARE_FROM_YEAR}-01")
     return annual.where(F.col("year") <= to_year).select(
-        "msn", "year", (F.col("value") / F.lit(TBTU_PER_QUAD)).alias("quad_btu"))
+        "msn", "year", (F.col("value") / F.lit(TBTU_PER_QUAD)).alias("quad_btu"), "months")
 
 
 def consumption_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national annual roll-up against its monthly detail for every year and series."""
-    records = page_records(_responses(spark, data_dir))
-    rollup = national_fossil_annual(records)
-    monthly = records.where(F.col("msn").isin(list(NATIONAL_FOSSIL_MSN)) &
-                            (F.col("period") >= f"{COMPARE_FROM_YEAR}-01"))
-    detail = monthly.groupBy("msn", year_prefix("period").alias("year")).agg(
-        (F.coalesce(F.sum(to_number("value")), F.lit(0.0)) / F.lit(TBTU_PER_QUAD)).alias("detail"))
-    joined = rollup.join(detail, ["msn", "year"], "left")
+    """The national annual roll-up against its monthly detail for every year and series.
+
+    The detail is the year's sum of monthly numbers (null when the year has no
+    monthly record), carried alongside the roll-up from the same aggregate.
+    """
+    annual = national_fossil_annual(page_records(_responses(spark, data_dir)))
+    detail = F.when(F.col("months") > 0, F.col("quad_btu"))
+    checked = annual.select("msn", "year", F.col("quad_btu").alias("rollup"), detail.alias("detail"))
     diff = F.col("rollup") - F.col("detail")
-    return joined.select(
-        "msn", "year", F.col("quad_btu").alias("rollup"), "detail").select(
-        "msn", "year", "rollup", "detail", diff.alias("diff"),
-        check_status(diff, F.col("detail").isNull()).alias("status"))
+    return checked.select("msn", "year", "rollup", "detail", diff.alias("diff"),
+                          check_status(diff, F.col("detail").isNull()).alias("status"))
 
 
 # ---------------------------------------------------------------- international records

@@ -96,16 +96,21 @@ def historical_mix_ranking(spark: SparkSession, data_dir: str, year: int = RANK_
 
 
 def latest_generation_mix_of(lines: DataFrame, file_name: str = WORLD_MIX_FILE) -> DataFrame:
-    """The latest year's mix in percent, largest first, with bar segment positions and label flags."""
+    """The latest year's mix in percent, largest first, with bar segment positions and label flags.
+
+    Values are summed per year and label first; the latest year is then found on
+    that small table, so the file is read once.
+    """
     rows = landed_csv(lines, file_name, 1, lower_header=True, max_columns=8)
     values = rows.select(cell("electricity generation in world").alias("source"),
                          to_number(cell("value")).alias("value"),
                          cell("year").cast("int").alias("year"))
-    latest = values.where(F.col("year") == values.select(F.max("year")).scalar())
+    per_source = values.groupBy("year", "source").agg(F.sum("value").alias("value"))
+    latest_year = F.max("year").over(Window.partitionBy())
+    latest = per_source.withColumn("_latest", latest_year).where(F.col("year") == F.col("_latest"))
     kept = latest.where(~F.col("source").isin(MIX_EXCLUDED_LABELS) & F.col("source").isNotNull())
-    per_source = kept.groupBy("year", "source").agg(F.sum("value").alias("value"))
     total = F.sum("value").over(Window.partitionBy("year"))
-    pct = per_source.withColumn("pct", F.lit(100.0) * F.col("value") / total)
+    pct = kept.withColumn("pct", F.lit(100.0) * F.col("value") / total)
     order = [F.col("pct").desc(), F.col("source").asc()]
     w = Window.partitionBy("year").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     left = F.coalesce(F.sum("pct").over(w), F.lit(0.0))

@@ -38,6 +38,7 @@ def authority_capacity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_capacity(read_table(spark, data_dir, "generator_snapshots"), True)
     per_plant = (current.where(F.col("source") != OTHER_SOURCE)
                         .groupBy("plant_id", "year", "source").agg(F.sum("mw").alias("mw")))
+    # Per plant first: the registry join then sees a few rows per plant and year.
     registry = _plants(spark, data_dir).select("plant_id", "balancing_authority")
     totals = (per_plant.join(registry, "plant_id")
                        .groupBy("balancing_authority", "year", "source")

@@ -73,17 +73,25 @@ def system_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's published subtotal row against the sum of its fuel rows, per year."""
+    """Each region's published subtotal row against the sum of its fuel rows, per year.
+
+    One aggregate per year computes every region's published and summed figures,
+    then each year row is expanded into one row per region, so every region
+    appears for every year even when it has no rows.
+    """
     cells = regional_cells(_lines(spark, data_dir)).where(F.col("region").isin(SUBTOTAL_REGIONS))
-    is_subtotal = F.col("fuel") == F.concat(F.col("region"), F.lit(f" {TOTAL_MARK}"))
-    per_region = cells.groupBy("region", "year").agg(
-        F.max(F.when(is_subtotal, F.col("gwh"))).alias("published"),
-        F.sum(F.when(~F.col("fuel").contains(TOTAL_MARK), F.col("gwh"))).alias("detail"))
-    years = cells.select("year").distinct()
-    spine = years.select(F.explode(F.array(*[F.lit(r) for r in SUBTOTAL_REGIONS])).alias("region"),
-                         "year")
-    joined = spine.join(per_region, ["region", "year"], "left")
-    detail = F.coalesce("detail", F.lit(0.0))
-    diff = F.col("published") - detail
-    return joined.select("region", "year", "published", detail.alias("detail"), diff.alias("diff"),
-                         check_status(diff, F.col("published").isNull()).alias("status"))
+    aggregates = []
+    for i, region in enumerate(SUBTOTAL_REGIONS):
+        mine = F.col("region") == F.lit(region)
+        aggregates += [
+            F.max(F.when(mine & (F.col("fuel") == f"{region} {TOTAL_MARK}"), F.col("gwh"))).alias(f"p{i}"),
+            F.sum(F.when(mine & ~F.col("fuel").contains(TOTAL_MARK), F.col("gwh"))).alias(f"d{i}"),
+        ]
+    per_year = cells.groupBy("year").agg(*aggregates)
+    entries = [F.struct(F.lit(r).alias("region"), F.col(f"p{i}").alias("published"),
+                        F.coalesce(F.col(f"d{i}"), F.lit(0.0)).alias("detail"))
+               for i, r in enumerate(SUBTOTAL_REGIONS)]
+    long = per_year.select("year", F.explode(F.array(*entries)).alias("e")).select("year", "e.*")
+    diff = F.col("published") - F.col("detail")
+    return long.select("region", "year", "published", "detail", diff.alias("diff"),
+                       check_status(diff, F.col("published").isNull()).alias("status"))

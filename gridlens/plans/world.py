@@ -176,9 +176,9 @@ def published_capacity(capacity_series: DataFrame, measure: str, entity: str | N
     unique = unique_rows(rows, ["entity", "date", "series"], [measure], "capacity series row")
     totals = unique.select("entity", F.col("date").alias("year"), F.col("series").alias("source"),
                            (F.col(measure) / F.lit(divide_by)).alias("value"))
-    dates = totals.where(F.col("year") >= from_year).select("entity", "year")
-    return complete_categories(totals, ["entity"], "year", "source", "value", CAPACITY_SERIES,
-                               "present", periods=dates)
+    complete = complete_categories(totals, ["entity"], "year", "source", "value", CAPACITY_SERIES,
+                                   "present")
+    return complete.where(F.col("year") >= from_year)
 
 
 def world_capacity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
