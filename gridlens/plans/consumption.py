@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import is_number, to_number
@@ -104,14 +104,25 @@ def annual_series(records: DataFrame, msns: Sequence[str] | None = None,
         rows = rows.where(F.col("period") >= from_period)
     yearly = rows.groupBy("msn", year_prefix("period").alias("year")).agg(
         F.sum(to_number("value")).alias("value"), F.count(F.lit(1)).alias("months"))
-    lo = yearly.select(F.min("year")).scalar()
-    hi = yearly.select(F.max("year")).scalar()
-    series = yearly.select("msn").distinct()
-    spine = series.select("msn", F.explode(F.sequence(lo, hi)).alias("year"))
-    joined = spine.join(yearly, ["msn", "year"], "left")
-    return joined.select("msn", F.col("year").cast("int").alias("year"),
+    # The yearly table is small (series x years).  Each series' first row also
+    # carries the whole year axis as empty cells; summing per cell fills the gaps,
+    # so the records are aggregated once and never re-read.
+    marked = yearly.select(
+        "msn", "year", "value", "months",
+        F.min("year").over(Window.partitionBy()).alias("_lo"),
+        F.max("year").over(Window.partitionBy()).alias("_hi"),
+        (F.row_number().over(Window.partitionBy("msn").orderBy("year")) == 1).alias("_first"))
+    own = F.array(F.struct(F.col("year").alias("y"), F.col("value").alias("v"),
+                           F.col("months").alias("n")))
+    gaps = F.when(F.col("_first"), F.transform(F.sequence("_lo", "_hi"), lambda y: F.struct(
+        y.alias("y"), F.lit(None).cast("double").alias("v"), F.lit(0).cast("long").alias("n")))
+    ).otherwise(F.array().cast("array<struct<y:int,v:double,n:bigint>>"))
+    cells = marked.select("msn", F.explode(F.concat(own, gaps)).alias("c"))
+    filled = cells.groupBy("msn", F.col("c.y").alias("year")).agg(
+        F.sum("c.v").alias("value"), F.sum("c.n").alias("months"))
+    return filled.select("msn", F.col("year").cast("int").alias("year"),
                          F.coalesce("value", F.lit(0.0)).alias("value"),
-                         F.coalesce("months", F.lit(0).cast("long")).alias("months"))
+                         F.col("months").cast("long").alias("months"))
 
 
 def annual_energy_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

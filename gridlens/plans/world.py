@@ -139,17 +139,24 @@ def top_solar_share_areas(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def world_rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published World row against the sum of all areas, per year and source."""
+    """The published World row against the sum of all areas, per year and source.
+
+    One aggregate per year reads the World row and sums the areas (rows with an
+    ISO code) side by side; only years where World has a row are kept.
+    """
     country_energy = _country(spark, data_dir)
     measures = list(COUNTRY_MEASURES)
-    areas = (country_energy.where(F.col("iso_code").isNotNull())
-                           .groupBy("year").agg(*[F.sum(m).alias(f"d_{m}") for m in measures]))
-    world = country_energy.where(F.col("country") == WORLD).select("year", *measures)
-    joined = world.join(areas, "year", "left")
+    is_world = F.col("country") == WORLD
+    is_area = F.col("iso_code").isNotNull()
+    per_year = country_energy.groupBy("year").agg(
+        F.count_if(is_world).alias("_world_rows"),
+        *[F.max(F.when(is_world, F.col(m))).alias(f"p_{m}") for m in measures],
+        *[F.sum(F.when(is_area, F.col(m))).alias(f"d_{m}") for m in measures])
     entries = [F.struct(F.lit(COUNTRY_MEASURES[m]).alias("source"),
-                        F.col(m).alias("published"), F.col(f"d_{m}").alias("detail"))
+                        F.col(f"p_{m}").alias("published"), F.col(f"d_{m}").alias("detail"))
                for m in measures]
-    long = joined.select("year", F.explode(F.array(*entries)).alias("e")).select("year", "e.*")
+    long = (per_year.where(F.col("_world_rows") > 0)
+                    .select("year", F.explode(F.array(*entries)).alias("e")).select("year", "e.*"))
     diff = F.col("published") - F.col("detail")
     ok = F.col("detail").isNotNull() & (F.abs(diff) < F.lit(1e-4))
     status = (F.when(F.col("published").isNull(), F.lit("SKIPPED"))

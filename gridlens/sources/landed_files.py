@@ -67,15 +67,24 @@ def landed_csv(lines: DataFrame, file_name: str, header_line: int,
     Lines up to ``header_line`` are skipped (blank ones included), the header's
     names are trimmed (and optionally lower-cased), and each later non-blank line
     becomes one row: (file_name, line_no, cells array<string>, header array<string>).
+
+    One aggregate per file finds its encoding and its header line; that small
+    result is joined back to the body lines, which are decoded and split once.
     """
-    decoded = decoded_lines(lines, [file_name]).withColumn("cells", csv_cells("text", max_columns))
-    header_names = F.transform("cells", lambda c: clean_label(c))
+    rows = lines.where(F.col("file_name") == file_name)
+    per_file = rows.groupBy("file_name").agg(
+        F.bool_and(is_valid_utf8("line")).alias("_utf8"),
+        F.max(F.when(F.col("line_no") == header_line, F.col("line"))).alias("_header"))
+    names = F.transform(csv_cells(decode_with_fallback("_header", F.col("_utf8")), max_columns),
+                        lambda c: clean_label(c))
     if lower_header:
-        header_names = F.transform(header_names, lambda c: F.lower(c))
-    header = decoded.where(F.col("line_no") == header_line).select(
-        "file_name", header_names.alias("header"))
-    body = decoded.where((F.col("line_no") > header_line) & ~is_blank("text"))
-    return body.join(header, "file_name").select("file_name", "line_no", "cells", "header")
+        names = F.transform(names, lambda c: F.lower(c))
+    files = per_file.select("file_name", "_utf8", names.alias("header"))
+    body = rows.where(F.col("line_no") > header_line).join(files, "file_name")
+    text = decode_with_fallback("line", F.col("_utf8"))
+    return (body.select("file_name", "line_no", "header", text.alias("text"))
+                .where(~is_blank("text"))
+                .select("file_name", "line_no", csv_cells("text", max_columns).alias("cells"), "header"))
 
 
 def cell(name: str) -> Column:
