@@ -79,6 +79,12 @@ STATEMENT_SOURCES: dict[str, str] = {
     "Battery Storage": "Battery",
 }
 
+# Statement categories added into a parent source when both occur in a table.
+STATEMENT_FOLDS: dict[str, str] = {
+    "Solar Thermal": "Solar",
+    "Other Biomass": "Wood/Waste",
+}
+
 # Country electricity table: measure column -> source, in the table's column order
 # (also the column order of the wide world-shares file).
 COUNTRY_MEASURES: dict[str, str] = {

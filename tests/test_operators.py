@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators.categories import complete_categories, first_match
+from gridlens.operators.categories import complete_categories, first_match, fold_categories
 from gridlens.operators.landing import latest_per_key
 from gridlens.operators.mix import ordinal_of, share_of_total, stack_bands, top_k
 from gridlens.operators.reshape import (
@@ -39,6 +39,23 @@ def test_complete_categories_fill_rules(spark):
     assert present[("k", 2020, "B")] is None
 
 
+def test_fold_categories_only_where_the_parent_occurs(spark):
+    totals = spark.createDataFrame(
+        [("k", 2020, "Solar", 5.0), ("k", 2021, "Solar Thermal", 1.0), ("k", 2021, "Solar", 2.0),
+         ("j", 2020, "Solar Thermal", 7.0), ("j", 2020, "Wind", None),
+         ("k", 2020, "Other Biomass", 3.0), ("k", 2020, "Wood/Waste", None)],
+        "key string, year int, cat string, v double")
+    folds = {"Solar Thermal": "Solar", "Other Biomass": "Wood/Waste"}
+    out = fold_categories(totals, ["key"], "year", "cat", "v", folds)
+    got = {(r.key, r.year, r.cat): r.v for r in out.collect()}
+    # k has Solar, so its Solar Thermal is added in; j has none, so it keeps its label.
+    assert got == {("k", 2020, "Solar"): 5.0, ("k", 2021, "Solar"): 3.0,
+                   ("k", 2020, "Wood/Waste"): 3.0,
+                   ("j", 2020, "Solar Thermal"): 7.0, ("j", 2020, "Wind"): None}
+    whole = fold_categories(totals, [], "year", "cat", "v", folds)
+    assert {(r.year, r.cat): r.v for r in whole.collect()}[(2020, "Solar")] == 12.0
+
+
 def test_share_of_total_and_bands(spark):
     df = spark.createDataFrame([(1, "Coal", 60.0), (1, "Gas", 37.0), (1, "Wind", None), (1, "Solar", 3.0),
                                 (2, "Coal", 0.0)], "year int, source string, v double")
