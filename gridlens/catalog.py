@@ -77,6 +77,9 @@ REPORTS: dict[str, Report] = {
     "orphan_plant_records": plants.orphan_plant_records,
     "generation_by_plant_kind": plants.generation_by_plant_kind,
     "plant_capacity_factor": plants.plant_capacity_factor,
+    "state_capacity_factor": plants.state_capacity_factor,
+    "plant_generation_mix": generation.plant_generation_mix,
+    "generator_uprates": capacity.generator_uprates,
     # Countries and published capacity.
     "world_generation_shares": world.world_generation_shares,
     "country_generation_shares": world.country_generation_shares,

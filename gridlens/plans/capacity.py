@@ -242,3 +242,27 @@ __all__ = [
     "plant_monthly_capacity", "approx_distinct_generators", "approx_capacity_quantiles",
     "ordinal_of",
 ]
+
+
+def generator_uprates_of(snapshots: DataFrame) -> DataFrame:
+    """Months in which a generator's current summer rating differs from its previous known month.
+
+    Months whose current rating is not a number are skipped, so the change is
+    against the last month with a known rating.  The window is per generator
+    over its de-duplicated months (one row per month), so no group outgrows a
+    generator's history.
+    """
+    current = latest_per_key(snapshots, SNAPSHOT_KEY, "fetched_at", {"mw": to_number(capacity_text())})
+    known = current.where(F.col("mw").isNotNull())
+    history = Window.partitionBy(*GENERATOR).orderBy("period")
+    stepped = known.select(*GENERATOR, "period", "mw",
+                           F.lag("period").over(history).alias("previous_period"),
+                           F.lag("mw").over(history).alias("previous_mw"))
+    changed = stepped.where(F.col("previous_mw").isNotNull() & (F.col("mw") != F.col("previous_mw")))
+    return changed.select(*GENERATOR, "period", "previous_period", "previous_mw", "mw",
+                          (F.col("mw") - F.col("previous_mw")).alias("change"))
+
+
+def generator_uprates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators whose rated capacity changes between months, with the change and the month it took effect."""
+    return generator_uprates_of(_snapshots(spark, data_dir))

@@ -218,3 +218,21 @@ __all__ = [
     "unmapped_fuel_codes", "plant_total_reconciliation", "revision_report",
     "late_landing_report", "plant_reporting_span", "is_number",
 ]
+
+
+def plant_generation_mix_of(records: DataFrame) -> DataFrame:
+    """(plant_id, year, source, generation, share): each source's share of a plant's own year.
+
+    Only sources a plant reports get rows; the share is null when the plant's
+    year sums to 0.  The share window runs on the aggregate (at most nine rows
+    per plant and year), so a plant with many records adds no skew there.
+    """
+    values = mapped_generation(records)
+    totals = values.groupBy("plant_id", "year", "source").agg(F.sum("value").alias("generation"))
+    shares = share_of_total(totals, ["plant_id", "year"], "generation")
+    return shares.select("plant_id", "year", "source", "generation", "share")
+
+
+def plant_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly share of each source in every plant's own generation, to find plants switching fuels."""
+    return plant_generation_mix_of(_records(spark, data_dir))

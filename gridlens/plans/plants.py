@@ -126,3 +126,28 @@ def plant_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = generation.join(capacity, ["plant_id", "year"])
     factor = F.when(F.col("capacity_mwh") != 0, F.col("generation_mwh") / F.col("capacity_mwh"))
     return joined.select("plant_id", "year", "generation_mwh", "capacity_mwh", factor.alias("factor"))
+
+
+def state_capacity_factor_of(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """(state, year, source, generation_mwh, capacity_mwh, factor) for sources with both sides.
+
+    Generation is the current mapped records summed per state, year and source;
+    capacity hours add each generator's current monthly rating times the days of
+    that month times 24, over the months with inventory records.  Both sides are
+    aggregated to a few rows per state and year before they are joined.
+    """
+    generation = (mapped_generation(records, ["location"])
+                  .groupBy(F.col("location").alias("state"), "year", "source")
+                  .agg(F.sum("value").alias("generation_mwh")))
+    inventory = current_capacity(snapshots, december_only=False, keys=["stateid"])
+    capacity = inventory.groupBy(F.col("stateid").alias("state"), "year", "source").agg(
+        F.sum(F.col("mw") * days_in_month("period") * F.lit(HOURS_PER_DAY)).alias("capacity_mwh"))
+    joined = generation.join(capacity, ["state", "year", "source"])
+    factor = F.when(F.col("capacity_mwh") != 0, F.col("generation_mwh") / F.col("capacity_mwh"))
+    return joined.select("state", "year", "source", "generation_mwh", "capacity_mwh", factor.alias("factor"))
+
+
+def state_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly implied capacity factor per state and source, current generation over inventory capacity hours."""
+    return state_capacity_factor_of(read_table(spark, data_dir, "generation_records"),
+                                    read_table(spark, data_dir, "generator_snapshots"))

@@ -102,6 +102,53 @@ def test_capacity_shares_drop_other_and_zero_years(spark, scratch):
     assert gw == {(2020, "Coal"): 0.03, (2021, "Coal"): 0.0, (2020, "Gas"): 0.01, (2021, "Gas"): None}
 
 
+def test_generator_uprates_skip_unknown_months_and_old_landings(spark, scratch):
+    make_tables(spark, scratch, {"generator_snapshots": [
+        _snap("2020-01", 1, "A", "Nuclear", "100", "2020-02-01"),
+        _snap("2020-02", 1, "A", "Nuclear", "100", "2020-03-01"),
+        _snap("2020-03", 1, "A", "Nuclear", "NA", "2020-04-01"),        # unknown month is skipped
+        _snap("2020-04", 1, "A", "Nuclear", "120", "2020-05-01"),
+        _snap("2020-05", 1, "A", "Nuclear", "90", "2020-06-01"),       # superseded below
+        _snap("2020-05", 1, "A", "Nuclear", "120", "2020-07-01"),
+        _snap("2020-05", 1, "A", "Nuclear", "120", "2020-07-01"),      # exact repeat
+        _snap("2020-06", 1, "B", "Nuclear", None, "2020-07-01", old="5"),
+        _snap("2020-07", 1, "B", "Nuclear", "4.5", "2020-08-01"),
+    ]})
+    rows = _rows(spark, scratch, "generator_uprates")
+    assert rows == [(1, "A", "2020-04", "2020-02", 100.0, 120.0, 20.0),
+                    (1, "B", "2020-07", "2020-06", 5.0, 4.5, -0.5)]
+
+
+def test_plant_generation_mix_per_plant_and_zero_year(spark, scratch):
+    make_tables(spark, scratch, {"generation_records": [
+        _gen("2021-01", 1, "COW", "30", "2021-03-01"),
+        _gen("2021-02", 1, "NG", "10", "2021-03-01"),
+        _gen("2021-02", 1, "OOG", "50", "2021-03-01"),
+        _gen("2021-02", 1, "ALL", "90", "2021-03-01"),                  # published total, not a source
+        _gen("2021-03", 2, "SUN", "0", "2021-04-01"),
+        _gen("2022-03", 2, "SUN", "W", "2022-04-01"),
+    ]})
+    rows = {(r[0], r[1], r[2]): r[3:] for r in _rows(spark, scratch, "plant_generation_mix")}
+    assert rows == {(1, 2021, "Coal"): (30.0, 1 / 3), (1, 2021, "Gas"): (60.0, 2 / 3),
+                    (2, 2021, "Solar"): (0.0, None), (2, 2022, "Solar"): (0.0, None)}
+
+
+def test_state_capacity_factor_counts_days_of_each_month(spark, scratch):
+    make_tables(spark, scratch, {
+        "generation_records": [
+            _gen("2020-02", 1, "NUC", "696", "2020-03-01", location="TX"),
+            _gen("2020-02", 2, "SUN", "10", "2020-03-01", location="CA"),
+        ],
+        "generator_snapshots": [
+            _snap("2020-02", 1, "A", "Nuclear", "1", "2020-03-01", state="TX"),
+            _snap("2020-03", 1, "A", "Nuclear", "1", "2020-04-01", state="TX"),
+            _snap("2020-02", 3, "A", "Onshore Wind Turbine", "1", "2020-03-01", state="CA"),
+        ]})
+    rows = _rows(spark, scratch, "state_capacity_factor")
+    # 2020 is a leap year: 29 + 31 days of 1 MW are 1440 MWh; California has no solar capacity.
+    assert rows == [("TX", 2020, "Nuclear", 696.0, 1440.0, 696.0 / 1440.0)]
+
+
 def _statement(yyyymm, description, value, msn="M1"):
     return {"MSN": msn, "YYYYMM": yyyymm, "Value": value, "Column_Order": 1,
             "Description": description, "Unit": "Million Kilowatts"}
