@@ -40,6 +40,7 @@ REPORTS: dict[str, Report] = {
     "imported_generation": regional.imported_generation,
     "system_generation": regional.system_generation,
     "regional_subtotal_check": regional.regional_subtotal_check,
+    "regional_import_share": regional.regional_import_share,
     # Plant generation records.
     "generation_shares": generation.generation_shares,
     "generation_totals": generation.generation_totals,

@@ -3,8 +3,8 @@
 A landing job reads a batch of landed records with the declared schema,
 quarantines records whose measure is present but not a number (with the
 record and a reason), types the measure, and upserts the batch into the
-current table.  The current table is partitioned by month and only the months
-a batch touches are rewritten.  Because the latest landing wins whichever
+current table.  The current table is partitioned by the year of the record's
+month and only the years a batch touches are rewritten.  Because the latest landing wins whichever
 order batches arrive in, rerunning a batch, or restarting after a stop,
 leaves the same table; the quarantine is keyed by record and landing time for
 the same reason.

@@ -95,3 +95,25 @@ def regional_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     diff = F.col("published") - F.col("detail")
     return long.select("region", "year", "published", "detail", diff.alias("diff"),
                        check_status(diff, F.col("published").isNull()).alias("status"))
+
+
+def regional_import_share_of(lines: DataFrame) -> DataFrame:
+    """(year, fuel, imported_gwh, system_gwh, share): imports over the published system figure.
+
+    One aggregate per year and fuel computes both sides from the same cells;
+    the share is null where the system figure is 0.
+    """
+    cells = (regional_cells(lines)
+             .where(F.col("region").isin([*IMPORT_REGIONS, *SYSTEM_REGION]))
+             .where(F.col("fuel").isin(REGIONAL_FUELS)))
+    imported = F.col("region").isin(IMPORT_REGIONS)
+    totals = cells.groupBy("year", "fuel").agg(
+        F.coalesce(F.sum(F.when(imported, F.col("gwh"))), F.lit(0.0)).alias("imported_gwh"),
+        F.sum(F.when(~imported, F.col("gwh"))).alias("system_gwh"))
+    share = F.when(F.col("system_gwh") != 0, F.col("imported_gwh") / F.col("system_gwh"))
+    return totals.select("year", "fuel", "imported_gwh", "system_gwh", share.alias("share"))
+
+
+def regional_import_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of imported generation in the published system total, per year and fuel."""
+    return regional_import_share_of(_lines(spark, data_dir))

@@ -133,6 +133,25 @@ def test_regional_generation(spark, data_set, name, regions, drop_totals):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_regional_import_share(spark, data_set):
+    data_dir = _folder(data_set)
+    imported, system = defaultdict(float), {}
+    for region, fuel, year, v in _regional(data_dir):
+        if fuel not in FUELS:
+            continue
+        if region in ("Northwest", "Southwest"):
+            imported[(year, fuel)] += v
+        elif region == "Total":
+            system[(year, fuel)] = system.get((year, fuel), 0.0) + v
+    expected = []
+    for key in set(imported) | set(system):
+        imp, sysv = imported.get(key, 0.0), system.get(key)
+        expected.append((*key, imp, sysv, imp / sysv if sysv else None))
+    actual = [tuple(r) for r in REPORTS["regional_import_share"](spark, data_dir).collect()]
+    assert_same_rows(actual, expected)
+
+
 @pytest.mark.parametrize("data_set", DATA_SETS)
 def test_regional_subtotal_check(spark, data_set):
     data_dir = _folder(data_set)
