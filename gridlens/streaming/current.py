@@ -1,8 +1,8 @@
 """Streaming upserts of landed records, and monthly totals kept correct under revisions.
 
 Landed records are read as a file stream in landing order.  Each micro-batch
-is applied with ``foreachBatch`` to a current table partitioned by month
-(latest landing per key wins, see :func:`gridlens.operators.landing.upsert_latest`).
+is applied with ``foreachBatch`` to a current table partitioned by the year of
+the record's month (latest landing per key wins, see :func:`gridlens.operators.landing.upsert_latest`).
 The stream's checkpoint records which files were processed; a batch that is
 replayed after a restart is applied again with the same result, so a restart
 neither loses nor doubles records.  No record is dropped for lateness: there
@@ -12,6 +12,7 @@ state lives in the current table, not in the stream.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,12 +29,11 @@ from gridlens.plans.landing import (
     typed_generation,
     typed_generators,
 )
-from gridlens.session import data_path, work_path
+from gridlens.session import work_path
 from gridlens.sources.schemas import GENERATION_RECORDS, GENERATOR_SNAPSHOTS
 from gridlens.vocab import FUEL_CODE_SOURCES
 
 
-
 def landed_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None
                   ) -> DataFrame:
     """A file stream of landed Parquet records (a folder, or a glob of files)."""
@@ -117,7 +117,7 @@ def stream_monthly_totals(spark: SparkSession, source: str, table_path: str, tot
 
 def _landed_glob(data_dir: str, table: str) -> str:
     """Files of a landed table in a data folder (``<table>*.parquet``), as a stream source."""
-    return data_path(data_dir, table).replace(".parquet", "*.parquet")
+    return os.path.join(data_dir, f"{table}*.parquet")
 
 
 def stream_generation_current(spark: SparkSession, data_dir: str) -> DataFrame:
