@@ -94,6 +94,26 @@ def test_fuel_prices(spark, data_set):
     assert_same_rows(actual, expected)
 
 
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_landed_file_encodings(spark, data_set):
+    data_dir = _folder(data_set)
+    table = pq.read_table(os.path.join(data_dir, "landed_files.parquet")).to_pylist()
+    files = defaultdict(list)
+    for row in table:
+        files[row["file_name"]].append(row["line"])
+    expected = []
+    for name, lines in files.items():
+        try:
+            for b in lines:
+                b.decode("utf-8")
+            encoding = "UTF-8"
+        except UnicodeDecodeError:
+            encoding = "windows-1252"
+        expected.append((name, encoding, len(lines)))
+    actual = [tuple(r) for r in REPORTS["landed_file_encodings"](spark, data_dir).collect()]
+    assert_same_rows(actual, expected)
+
 def _regional(data_dir):
     rows = landed(data_dir)["regional/system_generation_2012_2024.csv"]
     header = [_strip(h) for h in _cells(rows[1][1])]
