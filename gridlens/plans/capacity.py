@@ -19,7 +19,6 @@ from gridlens.functions.numbers import to_number
 from gridlens.functions.text import map_values, year_prefix
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
-from gridlens.operators.mix import ordinal_of, share_of_total
 from gridlens.plans.generation import latest_year_rank_of
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_table
@@ -234,16 +233,6 @@ def approx_capacity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                                       for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-__all__ = [
-    "capacity_text", "technology_source", "current_capacity", "year_end_totals",
-    "capacity_shares_of", "capacity_gw_of", "capacity_shares", "capacity_gw",
-    "state_capacity_shares", "capacity_latest_rank", "unmapped_technologies",
-    "capacity_additions_by_year", "capacity_retirements_by_year", "inventory_coverage",
-    "plant_monthly_capacity", "approx_distinct_generators", "approx_capacity_quantiles",
-    "ordinal_of",
-]
-
-
 def generator_uprates_of(snapshots: DataFrame) -> DataFrame:
     """Months in which a generator's current summer rating differs from its previous known month.
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.mix import ordinal_of, rank_rows, stack_bands, top_k
-from gridlens.operators.quality import check_status
 from gridlens.operators.reshape import unique_rows, unpivot_columns
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_wide_csv
