@@ -88,6 +88,19 @@ def test_latest_per_key_keeps_the_latest_landing_of_each_key(spark):
     assert got == [(1, "a", None, 3), (2, "a", "z", 1)]
 
 
+def test_latest_per_key_with_one_hot_key_matches_a_plain_scan(spark):
+    # One key holds most rows: thousands of copies of one landing plus a later revision,
+    # spread over many input partitions, beside ordinary keys.
+    rows = [(0, 1, "old")] * 6000 + [(0, 2, "new")] * 5 + [(k, k % 3, f"v{k}") for k in range(1, 400)]
+    df = spark.createDataFrame(rows, "k int, t int, v string").repartition(16)
+    got = sorted(tuple(r) for r in latest_per_key(df, ["k"], "t", ["t", "v"]).collect())
+    best = {}
+    for k, t, v in rows:
+        if k not in best or t > best[k][0]:
+            best[k] = (t, v)
+    assert got == sorted((k, t, v) for k, (t, v) in best.items())
+
+
 def test_first_match_by_position(spark):
     catalog = spark.createDataFrame([(0, "9", "Coal coke"), (1, "7", "Coal"), (2, "5", "Dry natural gas")],
                                     "position int, id string, name string")
