@@ -18,7 +18,7 @@ from gridlens.functions.numbers import to_number
 from gridlens.functions.text import map_values, month_start, year_prefix
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
-from gridlens.operators.mix import ordinal_of, rank_rows, share_of_total, stack_bands
+from gridlens.operators.mix import ordinal_of, rank_rows, share_of_total, stack_bands, top_k
 from gridlens.operators.quality import check_status
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_table
@@ -227,3 +227,36 @@ def plant_generation_mix_of(records: DataFrame) -> DataFrame:
 def plant_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly share of each source in every plant's own generation, to find plants switching fuels."""
     return plant_generation_mix_of(_records(spark, data_dir))
+
+
+RENEWABLE_GROWTH_SOURCES = ["Wind", "Solar"]
+
+
+def renewable_growth_top_of(records: DataFrame, k: int = 10) -> DataFrame:
+    """(year, rank, state, generation, previous, increase): the ``k`` largest yearly increases.
+
+    generation is a state's wind plus solar generation in a year (0 if it has
+    mapped records but none of those); previous is the same state's figure for
+    the calendar year before, and a state-year without one has no increase.
+    The year-over-year window runs per state over its years, and the ranking
+    is the two-phase ``top_k``, so neither depends on how records spread.
+    """
+    values = mapped_generation(records, ["location"])
+    renewable = F.when(F.col("source").isin(RENEWABLE_GROWTH_SOURCES), F.col("value")).otherwise(0.0)
+    yearly = values.groupBy(F.col("location").alias("state"), "year").agg(
+        F.sum(renewable).alias("generation"))
+    history = Window.partitionBy("state").orderBy("year")
+    stepped = yearly.select("state", "year", "generation",
+                            F.lag("year").over(history).alias("_prev_year"),
+                            F.lag("generation").over(history).alias("previous"))
+    grown = (stepped.where(F.col("_prev_year") == F.col("year") - 1)
+                    .withColumn("increase", F.col("generation") - F.col("previous")))
+    ranked = top_k(grown, ["year"], [F.col("increase").desc(), F.col("state").asc()], k,
+                   bucket_by=["state"])
+    return ranked.select("year", F.col("rank").cast("int").alias("rank"), "state", "generation",
+                         "previous", "increase")
+
+
+def state_renewable_growth_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the ten states whose wind plus solar generation grew most over the year before."""
+    return renewable_growth_top_of(_records(spark, data_dir))

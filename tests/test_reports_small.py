@@ -133,6 +133,24 @@ def test_plant_generation_mix_per_plant_and_zero_year(spark, scratch):
                     (2, 2021, "Solar"): (0.0, None), (2, 2022, "Solar"): (0.0, None)}
 
 
+def test_renewable_growth_needs_the_calendar_year_before(spark, scratch):
+    make_tables(spark, scratch, {"generation_records": [
+        _gen("2020-06", 1, "WND", "10", "2020-08-01", location="TX"),
+        _gen("2021-06", 1, "WND", "25", "2021-08-01", location="TX"),
+        _gen("2021-07", 1, "SUN", "5", "2021-08-01", location="TX"),
+        _gen("2020-06", 2, "SUN", "1", "2020-08-01", location="CA"),
+        _gen("2021-06", 2, "SUN", "21", "2021-08-01", location="CA"),
+        _gen("2019-06", 3, "COW", "50", "2019-08-01", location="WV"),   # no wind or solar: 0
+        _gen("2021-06", 3, "COW", "50", "2021-08-01", location="WV"),   # 2020 missing: no increase
+        _gen("2020-06", 4, "COW", "9", "2020-08-01", location="OH"),
+        _gen("2021-06", 4, "WND", "NA", "2021-08-01", location="OH"),   # not a number: 0
+    ]})
+    rows = _rows(spark, scratch, "state_renewable_growth_top10")
+    # CA and TX both grew by 20; the tie goes to the state name.
+    assert rows == [(2021, 1, "CA", 21.0, 1.0, 20.0), (2021, 2, "TX", 30.0, 10.0, 20.0),
+                    (2021, 3, "OH", 0.0, 0.0, 0.0)]
+
+
 def test_state_capacity_factor_counts_days_of_each_month(spark, scratch):
     make_tables(spark, scratch, {
         "generation_records": [
