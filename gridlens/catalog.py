@@ -27,6 +27,7 @@ REPORTS: dict[str, Report] = {
     "consumption_rollup_check": consumption.consumption_rollup_check,
     "annual_energy_consumption": consumption.annual_energy_consumption,
     "fossil_family_consumption_by_area": consumption.fossil_family_consumption_by_area,
+    "area_fossil_consumption_share": consumption.area_fossil_consumption_share,
     "product_unit_listing": consumption.product_unit_listing,
     # Landed text exports.
     "decode_landed_text": landed.decode_landed_text,

@@ -31,6 +31,7 @@ from gridlens.vocab import (
     NATIONAL_FOSSIL_MSN,
     PRODUCT_TARGETS,
     TBTU_PER_QUAD,
+    TOTAL_ENERGY_TARGET,
     WORLD_FOSSIL_PRODUCTS,
 )
 
@@ -190,6 +191,51 @@ def fossil_family_consumption_by_area(spark: SparkSession, data_dir: str) -> Dat
     ).agg(F.sum(to_number("value")).alias("quad_btu"))
 
 
+FAMILIES = ["Coal", "Gas", "Oil", "Other"]
+
+
+def fossil_consumption_share_of(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """(country_region_id, year, family, quad_btu, total_quad_btu, share) per area and year.
+
+    The fossil products are resolved from the catalog as for the per-area family
+    totals, and the total from the first facet containing 'Total energy'.  One
+    aggregate per area and year carries every family's sum and the total, so the
+    records are read once; the resolved ids (at most four rows) are broadcast.
+    share is null when the total is missing or 0.
+    """
+    targets = [*PRODUCT_TARGETS, TOTAL_ENERGY_TARGET]
+    resolved = resolve_product_ids_of(responses, targets)
+    is_total = F.col("target") == TOTAL_ENERGY_TARGET
+    ids = resolved.groupBy(F.col("id").alias("productId")).agg(
+        F.max(~is_total).alias("_fossil"), F.max(is_total).alias("_total"))
+    picked = (records.where((F.col("activityId") == CONSUMPTION_ACTIVITY) & (F.col("unit") == QUAD_UNIT))
+                     .join(F.broadcast(ids), "productId"))
+    number = to_number("value")
+    family = F.when(F.col("_fossil"), fuel_family())
+    sums = []
+    for i, name in enumerate(FAMILIES):
+        mine = family == F.lit(name)
+        sums += [F.sum(F.when(mine, number)).alias(f"_q{i}"), F.max(mine).alias(f"_p{i}")]
+    per_year = picked.groupBy(
+        F.col("countryRegionId").alias("country_region_id"), F.col("period").cast("int").alias("year"),
+    ).agg(*sums, F.sum(F.when(F.col("_total"), number)).alias("total_quad_btu"))
+    cells = [F.struct(F.lit(name).alias("family"), F.col(f"_q{i}").alias("quad_btu"),
+                      F.col(f"_p{i}").alias("_present"))
+             for i, name in enumerate(FAMILIES)]
+    long = (per_year.select("country_region_id", "year", "total_quad_btu",
+                            F.explode(F.array(*cells)).alias("_c"))
+                    .select("country_region_id", "year", "total_quad_btu", "_c.*")
+                    .where(F.col("_present")))
+    share = F.when(F.col("total_quad_btu") != 0, F.col("quad_btu") / F.col("total_quad_btu"))
+    return long.select("country_region_id", "year", "family", "quad_btu", "total_quad_btu",
+                       share.alias("share"))
+
+
+def area_fossil_consumption_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year, the share of coal, gas and oil in the area's total energy consumption."""
+    return fossil_consumption_share_of(_responses(spark, data_dir), _records(spark, data_dir))
+
+
 def world_vs_national_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """World and national coal, gas and oil consumption side by side, 1980 to 2024."""
     world = (_records(spark, data_dir)

@@ -145,6 +145,8 @@ WORLD_FOSSIL_PRODUCTS: dict[str, str] = {
 }
 # Product catalog targets, matched case-insensitively as substrings.
 PRODUCT_TARGETS: list[str] = ["Coal", "Natural gas", "Petroleum and other liquids"]
+# Catalog target of an area's total primary energy, the denominator of fossil shares.
+TOTAL_ENERGY_TARGET = "Total energy"
 # Fuel family keywords, first match on the lower-cased product name wins.
 FAMILY_KEYWORDS: list[tuple[str, str]] = [
     ("coal", "Coal"),
