@@ -81,6 +81,7 @@ REPORTS: dict[str, Report] = {
     "plant_capacity_factor": plants.plant_capacity_factor,
     "state_capacity_factor": plants.state_capacity_factor,
     "plant_generation_mix": generation.plant_generation_mix,
+    "plant_primary_source_switches": generation.plant_primary_source_switches,
     "state_renewable_growth_top10": generation.state_renewable_growth_top10,
     "generator_uprates": capacity.generator_uprates,
     # Countries and published capacity.

@@ -260,3 +260,32 @@ def renewable_growth_top_of(records: DataFrame, k: int = 10) -> DataFrame:
 def state_renewable_growth_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the ten states whose wind plus solar generation grew most over the year before."""
     return renewable_growth_top_of(_records(spark, data_dir))
+
+
+def primary_source_switches_of(records: DataFrame) -> DataFrame:
+    """(plant_id, year, previous_year, previous_source, source, share): changes of a plant's main source.
+
+    A plant's primary source in a year is the source with the largest positive
+    generation (ties to the first name); a year without positive generation has
+    none and is skipped.  A switch is a primary source that differs from the
+    one of the plant's previous year with a primary source.  share is the new
+    primary's share of the plant's year.  Both steps work on the plant mix (a
+    few rows per plant and year), and the window runs per plant over its years.
+    """
+    mix = plant_generation_mix_of(records).where(F.col("generation") > 0)
+    primary = mix.groupBy("plant_id", "year").agg(
+        F.min_by(F.struct("source", "share"), F.struct(-F.col("generation"), F.col("source")))
+         .alias("_p"))
+    history = Window.partitionBy("plant_id").orderBy("year")
+    stepped = primary.select(
+        "plant_id", "year", F.col("_p.source").alias("source"), F.col("_p.share").alias("share"),
+        F.lag("year").over(history).alias("previous_year"),
+        F.lag("_p.source").over(history).alias("previous_source"))
+    switched = stepped.where(F.col("previous_source").isNotNull() &
+                             (F.col("previous_source") != F.col("source")))
+    return switched.select("plant_id", "year", "previous_year", "previous_source", "source", "share")
+
+
+def plant_primary_source_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose largest source by generation changes from one reported year to the next."""
+    return primary_source_switches_of(_records(spark, data_dir))

@@ -151,6 +151,23 @@ def test_renewable_growth_needs_the_calendar_year_before(spark, scratch):
                     (2021, 3, "OH", 0.0, 0.0, 0.0)]
 
 
+def test_primary_source_switch_skips_years_without_generation(spark, scratch):
+    make_tables(spark, scratch, {"generation_records": [
+        _gen("2019-01", 1, "COW", "80", "2019-03-01"),
+        _gen("2019-01", 1, "NG", "20", "2019-03-01"),
+        _gen("2020-01", 1, "COW", "30", "2020-03-01"),
+        _gen("2020-01", 1, "NG", "60", "2020-03-01"),
+        _gen("2020-02", 1, "OOG", "10", "2020-03-01"),      # gas too: 70 of 100
+        _gen("2021-01", 1, "COW", "0", "2021-03-01"),       # no positive generation: skipped
+        _gen("2022-01", 1, "NG", "5", "2022-03-01"),        # still gas: no switch
+        _gen("2023-01", 1, "SUN", "5", "2023-03-01"),
+        _gen("2023-01", 1, "NUC", "5", "2023-03-01"),       # tie goes to the first name
+        _gen("2020-01", 2, "WND", "5", "2020-03-01"),
+    ]})
+    rows = _rows(spark, scratch, "plant_primary_source_switches")
+    assert rows == [(1, 2020, 2019, "Coal", "Gas", 0.7), (1, 2023, 2022, "Gas", "Nuclear", 0.5)]
+
+
 def test_state_capacity_factor_counts_days_of_each_month(spark, scratch):
     make_tables(spark, scratch, {
         "generation_records": [
