@@ -61,6 +61,7 @@ REPORTS: dict[str, Report] = {
     "capacity_latest_rank": capacity.capacity_latest_rank,
     "unmapped_technologies": capacity.unmapped_technologies,
     "capacity_additions_by_year": capacity.capacity_additions_by_year,
+    "state_capacity_additions": capacity.state_capacity_additions,
     "capacity_retirements_by_year": capacity.capacity_retirements_by_year,
     "inventory_coverage": capacity.inventory_coverage,
     "plant_monthly_capacity": capacity.plant_monthly_capacity,

@@ -124,8 +124,8 @@ def unmapped_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _generator_edges(snapshots: DataFrame, first: bool) -> DataFrame:
-    """Per generator, its current record in its first (or last) month.
+def _generator_edges(snapshots: DataFrame, first: bool, extra: Sequence[str] = ()) -> DataFrame:
+    """Per generator, its current record in its first (or last) month, with ``extra`` columns.
 
     One aggregate per generator: ordering by (month, landing time) picks the
     first month and, within it, the latest landing, so no separate
@@ -133,18 +133,20 @@ def _generator_edges(snapshots: DataFrame, first: bool) -> DataFrame:
     """
     landing = F.unix_micros("fetched_at")
     payload = F.struct(F.col("period"), F.col("technology"),
-                       to_number(capacity_text(), 0.0).alias("mw"))
+                       to_number(capacity_text(), 0.0).alias("mw"), *[F.col(c) for c in extra])
     if first:
         picked = F.min_by(payload, F.struct(F.col("period"), (-landing).alias("t")))
     else:
         picked = F.max_by(payload, F.struct(F.col("period"), landing.alias("t")))
     edges = snapshots.groupBy(*GENERATOR).agg(picked.alias("_r"))
-    return edges.select(*GENERATOR, "_r.period", "_r.technology", "_r.mw")
+    return edges.select(*GENERATOR, "_r.period", "_r.technology", "_r.mw",
+                        *[F.col(f"_r.{c}") for c in extra])
 
 
-def _by_year_and_source(edges: DataFrame) -> DataFrame:
-    return (edges.select(year_prefix("period").alias("year"), technology_source().alias("source"), "mw")
-                 .groupBy("year", "source")
+def _by_year_and_source(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return (edges.select(*keys, year_prefix("period").alias("year"),
+                         technology_source().alias("source"), "mw")
+                 .groupBy(*keys, "year", "source")
                  .agg(F.count(F.lit(1)).alias("generators"), F.sum("mw").alias("mw")))
 
 
@@ -155,6 +157,14 @@ def capacity_additions_by_year(spark: SparkSession, data_dir: str,
     return _by_year_and_source(edges.where(F.col("period") != inventory_start))
 
 
+def state_capacity_additions(spark: SparkSession, data_dir: str,
+                             inventory_start: str = INVENTORY_START) -> DataFrame:
+    """New capacity per state, year and source; the state is that of the generator's first record."""
+    edges = _generator_edges(_snapshots(spark, data_dir), first=True, extra=["stateid"])
+    located = edges.where(F.col("period") != inventory_start).withColumnRenamed("stateid", "state")
+    return _by_year_and_source(located, ["state"])
+
+
 def capacity_retirements_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity leaving per year and source, from each generator's last month (not the inventory's last)."""
     snapshots = _snapshots(spark, data_dir)
