@@ -75,6 +75,7 @@ REPORTS: dict[str, Report] = {
     "inventory_vs_statement": statement.inventory_vs_statement,
     # Plant registry joins.
     "authority_capacity_shares": plants.authority_capacity_shares,
+    "authority_generation_shares": plants.authority_generation_shares,
     "operator_generation_top10": plants.operator_generation_top10,
     "plants_without_records": plants.plants_without_records,
     "orphan_plant_records": plants.orphan_plant_records,

@@ -16,11 +16,11 @@ from gridlens.functions.numbers import to_number
 from gridlens.functions.text import days_in_month, year_prefix
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
-from gridlens.operators.mix import top_k
+from gridlens.operators.mix import share_of_total, top_k
 from gridlens.plans.capacity import SNAPSHOT_KEY, capacity_text, current_capacity
 from gridlens.plans.generation import PUBLISHED_TOTAL_CODE, RECORD_KEY, mapped_generation
 from gridlens.sources.tables import read_table
-from gridlens.vocab import CAPACITY_SOURCES, OTHER_SOURCE
+from gridlens.vocab import CAPACITY_SOURCES, GENERATION_SOURCES, OTHER_SOURCE
 
 HOURS_PER_DAY = 24
 
@@ -51,6 +51,27 @@ def authority_capacity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
                            (F.col("value") / F.col("_total")).alias("share"))
 
 
+def authority_generation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly generation and shares of nine sources per balancing authority.
+
+    Records of plants missing from the registry are left out; a null authority
+    is its own group.  Per authority, a source absent from all its years is 0
+    and one absent in only some is null there; the share is over the year's
+    non-null total, null if that is 0.  Records are summed per plant, year and
+    source before the registry join.
+    """
+    values = mapped_generation(read_table(spark, data_dir, "generation_records"))
+    per_plant = values.groupBy("plant_id", "year", "source").agg(F.sum("value").alias("value"))
+    registry = _plants(spark, data_dir).select("plant_id", "balancing_authority")
+    totals = (per_plant.join(registry, "plant_id")
+                       .groupBy("balancing_authority", "year", "source")
+                       .agg(F.sum("value").alias("value")))
+    complete = complete_categories(totals, ["balancing_authority"], "year", "source", "value",
+                                   GENERATION_SOURCES, "absent")
+    shares = share_of_total(complete, ["balancing_authority", "year"], "value")
+    return shares.select("balancing_authority", "year", "source", "value", "share")
+
+
 def operator_generation_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per year, the ``k`` operators with the most net generation (ties by name)."""
     values = mapped_generation(read_table(spark, data_dir, "generation_records"))
