@@ -168,6 +168,25 @@ def test_primary_source_switch_skips_years_without_generation(spark, scratch):
     assert rows == [(1, 2020, 2019, "Coal", "Gas", 0.7), (1, 2023, 2022, "Gas", "Nuclear", 0.5)]
 
 
+def test_authority_generation_shares_registry_plants_and_null_authority(spark, scratch):
+    make_tables(spark, scratch, {
+        "generation_records": [
+            _gen("2021-01", 1, "COW", "30", "2021-03-01"),
+            _gen("2021-01", 2, "WND", "10", "2021-03-01"),
+            _gen("2021-01", 3, "SUN", "4", "2021-03-01"),
+            _gen("2021-01", 9, "NUC", "500", "2021-03-01"),      # plant not in the registry
+        ],
+        "plants": [
+            {"plant_id": 1, "balancing_authority": "ERCO"},
+            {"plant_id": 2, "balancing_authority": "ERCO"},
+            {"plant_id": 3, "balancing_authority": None},
+        ]})
+    rows = {(r[0], r[2]): tuple(r[3:])
+            for r in REPORTS["authority_generation_shares"](spark, scratch).collect() if r[3] != 0.0}
+    assert rows == {("ERCO", "Coal"): (30.0, 0.75), ("ERCO", "Wind"): (10.0, 0.25),
+                    (None, "Solar"): (4.0, 1.0)}
+
+
 def test_state_capacity_factor_counts_days_of_each_month(spark, scratch):
     make_tables(spark, scratch, {
         "generation_records": [
