@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.word_pieces import WordTable
+from gridlens.llm.word_pieces import WordTable, small_batches
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -25,11 +25,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per document: doc_id, ids (array of int)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_path)
-        for batch in batches:
-            if batch.num_rows:
-                ids, bounds = table.encode(batch.column(1))
-                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+        for batch in small_batches(batches):
+            ids, bounds = table.encode(batch.column(1))
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -41,9 +40,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column(1)
-            joined = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
+            lengths = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy()))).astype(np.int32)
+            joined = pa.ListArray.from_arrays(lengths, pieces.take(ids.flatten()))
             if tokenizer.decoder is None:
                 text = pc.binary_join(joined, " ")
             else:

@@ -25,7 +25,8 @@ _CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2**64."""
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
@@ -50,8 +51,8 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
         edge = np.flatnonzero(np.diff(np.concatenate(([False], word, [False])).view(np.int8)))
         starts, ends = edge[::2], edge[1::2]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_CODES[part] * _powers(_BASE, len(part)), out=sums[1:])
-        found.append(mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(part) + 1)[starts]
+        np.cumsum(_CODES[part] * powers(_BASE, len(part)), out=sums[1:])
+        found.append(mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(part) + 1)[starts]
                            + (ends - starts).astype(np.uint64)))
         at = end
     return np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -68,6 +69,11 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
 
 def text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle set of every text of an Arrow string array; null and empty texts have none."""
+    return map(shingle_set, text_words(texts))
+
+
+def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of every text of an Arrow string array; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -78,7 +84,7 @@ def text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         part = data[offsets[low]:offsets[high]]
         cuts = offsets[low:high + 1] - offsets[low]
         if high - low == 1:
-            yield shingle_set(word_hashes(part))
+            yield word_hashes(part)
         else:
             # A blank between texts keeps their words apart.
             spaced = np.full(len(part) + high - low, 32, np.uint8)
@@ -88,5 +94,5 @@ def text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             words = word_hashes(spaced)
             bounds = np.searchsorted(starts, cuts + np.arange(high - low + 1))
             for a, b in zip(bounds[:-1], bounds[1:]):
-                yield shingle_set(words[a:b])
+                yield words[a:b]
         low = high

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.fuzzy_lexicon import FuzzyLexicon
-from gridlens.llm.word_pieces import cut_pieces
+from gridlens.llm.word_pieces import cut_pieces, small_batches
 
 # So many labelled documents of each class are read to fit the model.
 SAMPLE_ROWS = 3_000
@@ -205,9 +205,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str]) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Finder(model.terms, model.stems)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             x = np.array([model.features(*f) for f in finder.hits(batch.column(batch.num_columns - 1))])
             chance = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
             kept = [batch.column(i) for i in range(len(columns))]
