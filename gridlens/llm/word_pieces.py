@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,14 @@ _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _OTHER_BLANK = "[\u0085   -     　]"
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of about ``size`` bytes, so that work on them fits in memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces of an Arrow string array, and where each text's pieces begin and end.
 
@@ -42,7 +51,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordTable:
     """Ids of every distinct piece met so far; ``limit`` pieces are kept before it starts anew."""
 
-    def __init__(self, tokenizer_path: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
