@@ -25,7 +25,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per document: doc_id, ids (array of int)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_path)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 10 << 20):
             ids, bounds = table.encode(batch.column(1))
             lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])

@@ -35,7 +35,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     """Pieces of at most ``length`` tokens: doc_id, piece, start, length, ids (array of int), ids_crc32."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_path)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 10 << 20):
             ids, bounds = table.encode(batch.column(1))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
@@ -82,7 +82,10 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
 
 def _packed_partition(capacity: int):
     def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts), ignore_index=True)
+        parts = list(parts)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
         filled, items, offsets = rows["filled"].tolist(), rows["items"].tolist(), rows["offsets"].tolist()
         out = []
         for members in best_fit(filled, capacity):

@@ -167,7 +167,7 @@ def _fit_use(model: ToxicityModel, texts: list[str], toxic: list[int], clean_wei
     for entry in model.terms:
         for edits in (1, 2):
             clean, bad = fuzzy[entry, edits]
-            model.weights[entry, edits] = model.weights[entry, 0] * (bad + 2) / (bad + clean * clean_weight + 3)
+            model.weights[entry, edits] = model.weights[entry, 0] * (bad + 10) / (bad + clean * clean_weight + 10.5)
     usual = sum(toxic) / max(1, len(toxic))
     model.signs = {s: (bad + 1) / (bad + clean + 1) for s, (clean, bad) in signs.items()
                    if clean >= 5 and bad < usual * clean}

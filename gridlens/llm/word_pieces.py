@@ -51,7 +51,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordTable:
     """Ids of every distinct piece met so far; ``limit`` pieces are kept before it starts anew."""
 
-    def __init__(self, tokenizer_path: str, limit: int = 400_000):
+    def __init__(self, tokenizer_path: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
