@@ -41,6 +41,7 @@ REPORTS: dict[str, Report] = {
     "imported_generation": regional.imported_generation,
     "system_generation": regional.system_generation,
     "regional_subtotal_check": regional.regional_subtotal_check,
+    "regional_generation_bands": regional.regional_generation_bands,
     "regional_import_share": regional.regional_import_share,
     # Plant generation records.
     "generation_shares": generation.generation_shares,
@@ -59,6 +60,7 @@ REPORTS: dict[str, Report] = {
     "capacity_gw": capacity.capacity_gw,
     "state_capacity_shares": capacity.state_capacity_shares,
     "capacity_latest_rank": capacity.capacity_latest_rank,
+    "capacity_share_bands": capacity.capacity_share_bands,
     "unmapped_technologies": capacity.unmapped_technologies,
     "capacity_additions_by_year": capacity.capacity_additions_by_year,
     "state_capacity_additions": capacity.state_capacity_additions,
@@ -70,6 +72,7 @@ REPORTS: dict[str, Report] = {
     # Sector capacity statement.
     "year_end_capacity_shares": statement.year_end_capacity_shares,
     "year_end_capacity_bands": statement.year_end_capacity_bands,
+    "year_end_capacity_latest_rank": statement.year_end_capacity_latest_rank,
     "statement_total_check": statement.statement_total_check,
     "earliest_statement_rows": statement.earliest_statement_rows,
     "inventory_vs_statement": statement.inventory_vs_statement,
@@ -89,6 +92,7 @@ REPORTS: dict[str, Report] = {
     # Countries and published capacity.
     "world_generation_shares": world.world_generation_shares,
     "country_generation_shares": world.country_generation_shares,
+    "world_generation_bands": world.world_generation_bands,
     "world_generation_twh": world.world_generation_twh,
     "first_positive_year": world.first_positive_year,
     "share_change_yoy": world.share_change_yoy,

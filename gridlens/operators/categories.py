@@ -56,28 +56,6 @@ def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, cat
     return out.select(*group, category, value)
 
 
-def fold_categories(totals: DataFrame, keys: Sequence[str], period: str, category: str,
-                    value: str, folds: Mapping[str, str]) -> DataFrame:
-    """Add each child category into its parent where the parent occurs, then re-sum.
-
-    ``folds`` maps child -> parent.  Within a group (``keys``), a child's rows
-    are relabelled to the parent only if the parent occurs somewhere in the
-    group; otherwise the child keeps its own label.  Nulls are skipped in the
-    sum, so a cell with only nulls stays null.  Like ``complete_categories``
-    this runs on aggregated rows (a handful per period), so the presence flag
-    is a window over the group rather than a second pass over the input.
-    """
-    own = F.col(category)
-    label = own
-    for child, parent in folds.items():
-        present = F.max(F.coalesce(own == F.lit(parent), F.lit(False))).over(Window.partitionBy(*keys))
-        label = F.when((own == F.lit(child)) & present, F.lit(parent)).otherwise(label)
-    relabelled = totals.select(*keys, period, label.alias(category), value)
-    return (relabelled.groupBy(*keys, period, category)
-                      .agg(F.sum(value).alias(value))
-                      .select(*keys, period, category, value))
-
-
 def first_match(catalog: DataFrame, targets: Sequence[str], name: str = "name",
                 position: str = "position", columns: Sequence[str] = ("id", "name", "position")
                 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Latest landing per key, and upserts of landed batches into a current table.
+"""Latest landing per key, and tables that landed batches are appended to.
 
 Landed records repeat (exact copies), are revised (a later landing of the same
 key with a new figure) and arrive late.  The current view of a table keeps, per
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
+FIXED_WIDTH = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp"}
 Columns = Sequence[str] | Mapping[str, Column | str]
 
 
@@ -36,74 +38,41 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "fetched_at"
         columns = [c for c in df.columns if c not in keys]
     payload = _named(columns)
     names = list(columns.keys()) if isinstance(columns, Mapping) else list(columns)
-    if len(payload) == 1:
-        latest = df.groupBy(*keys).agg(F.max_by(payload[0], order).alias(names[0]))
-        return latest
+    fixed = all(kind in FIXED_WIDTH for _, kind in df.select(*payload).dtypes)
+    if fixed or len(payload) == 1:
+        # Spark aggregates these by hash; a struct or several texts would need a sort.
+        return df.groupBy(*keys).agg(*(F.max_by(p, order).alias(n) for p, n in zip(payload, names)))
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.`{n}`").alias(n) for n in names])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table with a declared schema (partition values are not type-inferred)."""
-    return spark.read.schema(schema).parquet(path)
+def append_batch(batch: DataFrame, table_path: str, partition: tuple[str, Column]) -> None:
+    """Add a batch of landed rows to the table at ``table_path``; nothing there is rewritten.
 
+    ``partition`` is a name and an expression derived from the key, such as the year of the
+    month.  A batch that was stopped halfway, or comes again, does no harm: whoever reads the
+    table takes the latest landing of each key.
+    """
+    name, expr = partition
+    batch.withColumn(name, expr).hint("rebalance", name).write.mode("append").partitionBy(name).parquet(table_path)
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
-                  order: str, partition: tuple[str, Column]) -> list:
-    """Apply a batch of landed rows to the current table at ``table_path``.
-
-    Per key the row with the greatest ``order`` wins, whether it is already in
-    the table or in the batch, so applying a batch twice, or the input in any
-    number of increments in landing order, gives the same table.
 
-    The table is partitioned by ``partition`` (a name and an expression derived
-    from the key, such as the year of the month).  Only the partitions the batch
-    touches are read, merged and rewritten, with dynamic partition overwrite:
-    Spark writes the new files to a staging folder and swaps the touched
-    partitions in at job commit, after every task has finished reading the old
-    ones.  Partitions hold whole key groups because the partition value is a
-    function of the key.
+def read_current(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str],
+                 order: str = "fetched_at") -> DataFrame:
+    """The latest landing of every key in a table of appended batches, in the declared column order.
 
-    Returns the partition values the batch touched.
-    """
-    name, expr = partition
-    staged = batch.withColumn(name, expr)
-    # The touched partitions are few (years of landing), so listing them on the
-    # driver lets Parquet prune the existing table's partitions statically.
-    touched = sorted(r[0] for r in staged.select(name).distinct().collect())
-    if not touched:
-        return []
-    columns = staged.columns
-    combined = staged
-    if _table_exists(spark, table_path):
-        existing = (_read(spark, table_path, staged.schema)
-                    .where(F.col(name).isin(touched))
-                    .select(*columns))
-        combined = existing.unionByName(staged)
-    merged = latest_per_key(combined, keys, order, [c for c in columns if c not in keys])
-    # REBALANCE lets adaptive execution size the output files: small years share a
-    # task, a large year is split over many tasks instead of landing in one.
-    (merged.select(*columns)
-           .hint("rebalance", name)
-           .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(name)
-           .parquet(table_path))
-    return touched
-
-
-def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Read a current table written by :func:`upsert_latest` in its declared column order.
-
-    The partition column is read as declared by the table (not inferred from
-    folder names) and left out of the result.
+    A table without any batch yet is empty.
     """
-    return spark.read.parquet(table_path).select(*schema.fieldNames())
+    try:
+        landed = spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return latest_per_key(landed, keys, order).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, table_path: str, new_path: str, schema: StructType, keys: Sequence[str],
+            order: str, partition: tuple[str, Column]) -> None:
+    """Write the current rows of a table to a new path; switch readers and writers to it afterwards."""
+    append_batch(read_current(spark, table_path, schema, keys, order), new_path, partition)

@@ -19,6 +19,7 @@ from gridlens.functions.numbers import to_number
 from gridlens.functions.text import map_values, year_prefix
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
+from gridlens.operators.mix import ordinal_of, stack_bands
 from gridlens.plans.generation import latest_year_rank_of
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_table
@@ -113,6 +114,13 @@ def capacity_latest_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_year_rank_of(capacity_shares_of(_snapshots(spark, data_dir)))
 
 
+def capacity_share_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked-area bands of the inventory's year-end capacity shares."""
+    shares = capacity_shares_of(_snapshots(spark, data_dir))
+    return stack_bands(shares, ["year"], ordinal_of("source", CAPACITY_SOURCES), "share").select(
+        "year", "source", "share", "lower", "upper")
+
+
 def unmapped_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technologies that fall to Other, with their current December records, generators and MW."""
     current = current_capacity(_snapshots(spark, data_dir), True)
@@ -204,11 +212,11 @@ def inventory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_monthly_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and month: current generators, their MW and how many are operating."""
     current = latest_per_key(_snapshots(spark, data_dir), SNAPSHOT_KEY, "fetched_at",
-                             {"mw": to_number(capacity_text(), 0.0), "status": F.col("status")})
+                             {"mw": to_number(capacity_text(), 0.0), "operating": F.col("status") == "OP"})
     return current.groupBy("plant_id", "period").agg(
         F.count(F.lit(1)).alias("generators"),
         F.sum("mw").alias("mw"),
-        F.count_if(F.col("status") == "OP").alias("operating"),
+        F.count_if("operating").alias("operating"),
     )
 
 

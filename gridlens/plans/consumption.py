@@ -142,12 +142,18 @@ def national_fossil_annual(records: DataFrame, to_year: int = COMPARE_TO_YEAR) -
 def consumption_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national annual roll-up against its monthly detail for every year and series.
 
-    The detail is the year's sum of monthly numbers (null when the year has no
-    monthly record), carried alongside the roll-up from the same aggregate.
+    The detail is the year's sum of monthly numbers, null when the year has no monthly record.
     """
-    annual = national_fossil_annual(page_records(_responses(spark, data_dir)))
-    detail = F.when(F.col("months") > 0, F.col("quad_btu"))
-    checked = annual.select("msn", "year", F.col("quad_btu").alias("rollup"), detail.alias("detail"))
+    records = page_records(_responses(spark, data_dir))
+    return rollup_check_of(national_fossil_annual(records), records)
+
+
+def rollup_check_of(annual: DataFrame, records: DataFrame) -> DataFrame:
+    """Compare a roll-up (msn, year, quad_btu) with sums made from the monthly records themselves."""
+    year = F.substring("period", 1, 4).cast("int")
+    detail = records.groupBy("msn", year.alias("year")).agg(
+        (F.coalesce(F.sum(to_number("value")), F.lit(0.0)) / F.lit(TBTU_PER_QUAD)).alias("detail"))
+    checked = annual.withColumnRenamed("quad_btu", "rollup").join(detail, ["msn", "year"], "left")
     diff = F.col("rollup") - F.col("detail")
     return checked.select("msn", "year", "rollup", "detail", diff.alias("diff"),
                           check_status(diff, F.col("detail").isNull()).alias("status"))

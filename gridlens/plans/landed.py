@@ -47,7 +47,7 @@ def fuel_prices_of(lines: DataFrame, file_name: str = PRICE_FILE,
 
     Lines whose first cell is not a 'YYYYMmm' month (units, codes, notes) are dropped.
     """
-    rows = landed_csv(lines, file_name, header_line, max_columns=9)
+    rows = landed_csv(lines, file_name, header_line)
     date = cell_at(0)
     period = F.when(date.rlike(r"^[0-9]{4}M[0-9]{2}\z"), F.try_to_date(date, "yyyy'M'MM"))
     prices = rows.select(period.alias("period"),
@@ -101,7 +101,7 @@ def latest_generation_mix_of(lines: DataFrame, file_name: str = WORLD_MIX_FILE)
     Values are summed per year and label first; the latest year is then found on
     that small table, so the file is read once.
     """
-    rows = landed_csv(lines, file_name, 1, lower_header=True, max_columns=8)
+    rows = landed_csv(lines, file_name, 1, lower_header=True)
     values = rows.select(cell("electricity generation in world").alias("source"),
                          to_number(cell("value")).alias("value"),
                          cell("year").cast("int").alias("year"))
@@ -110,7 +110,7 @@ def latest_generation_mix_of(lines: DataFrame, file_name: str = WORLD_MIX_FILE)
     latest = per_source.withColumn("_latest", latest_year).where(F.col("year") == F.col("_latest"))
     kept = latest.where(~F.col("source").isin(MIX_EXCLUDED_LABELS) & F.col("source").isNotNull())
     total = F.sum("value").over(Window.partitionBy("year"))
-    pct = kept.withColumn("pct", F.lit(100.0) * F.col("value") / total)
+    pct = kept.withColumn("pct", F.when(total != 0, F.lit(100.0) * F.col("value") / total))
     order = [F.col("pct").desc(), F.col("source").asc()]
     w = Window.partitionBy("year").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     left = F.coalesce(F.sum("pct").over(w), F.lit(0.0))

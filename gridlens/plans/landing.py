@@ -2,12 +2,10 @@
 
 A landing job reads a batch of landed records with the declared schema,
 quarantines records whose measure is present but not a number (with the
-record and a reason), types the measure, and upserts the batch into the
-current table.  The current table is partitioned by the year of the record's
-month and only the years a batch touches are rewritten.  Because the latest landing wins whichever
-order batches arrive in, rerunning a batch, or restarting after a stop,
-leaves the same table; the quarantine is keyed by record and landing time for
-the same reason.
+record and a reason), types the measure, and appends the batch to the current
+table, partitioned by the year of the record's month.  Readers take the latest
+landing of each key, so batches may arrive in any order, come again, or be
+stopped halfway and repeated.
 """
 
 from __future__ import annotations
@@ -17,15 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridlens.functions.numbers import is_number, to_number
-from gridlens.operators.landing import read_current, upsert_latest
+from gridlens.operators.landing import append_batch, read_current
 from gridlens.plans.capacity import SNAPSHOT_KEY, capacity_text
 from gridlens.plans.generation import RECORD_KEY
 from gridlens.session import work_path
 from gridlens.sources.schemas import GENERATION_RECORDS, GENERATOR_SNAPSHOTS
 from gridlens.sources.tables import read_table
 
-# Current tables are partitioned by the year of the record's month: a batch of
-# late or revised records rewrites only the years it touches.
 def year_partition() -> tuple[str, Column]:
     """The partition of a current table: the year of the record's month."""
     return "year", F.substring("period", 1, 4)
@@ -75,22 +71,18 @@ def quarantined_generators(snapshots: DataFrame) -> DataFrame:
     return bad.withColumn("reason", F.concat(F.lit("capacity is not a number: '"), text, F.lit("'")))
 
 
-def land_generation_batch(spark: SparkSession, batch: DataFrame, table_path: str,
+def land_generation_batch(batch: DataFrame, table_path: str,
                           quarantine_path: str) -> None:
     """Apply one batch of landed generation records to the current table and the quarantine."""
-    upsert_latest(spark, quarantined_generation(batch), quarantine_path,
-                  [*RECORD_KEY, "fetched_at"], "fetched_at", year_partition())
-    upsert_latest(spark, typed_generation(batch), table_path, RECORD_KEY, "fetched_at",
-                  year_partition())
+    append_batch(quarantined_generation(batch), quarantine_path, year_partition())
+    append_batch(typed_generation(batch), table_path, year_partition())
 
 
-def land_generator_batch(spark: SparkSession, batch: DataFrame, table_path: str,
+def land_generator_batch(batch: DataFrame, table_path: str,
                          quarantine_path: str) -> None:
     """Apply one batch of landed inventory records to the current table and the quarantine."""
-    upsert_latest(spark, quarantined_generators(batch), quarantine_path,
-                  [*SNAPSHOT_KEY, "fetched_at"], "fetched_at", year_partition())
-    upsert_latest(spark, typed_generators(batch), table_path, SNAPSHOT_KEY, "fetched_at",
-                  year_partition())
+    append_batch(quarantined_generators(batch), quarantine_path, year_partition())
+    append_batch(typed_generators(batch), table_path, year_partition())
 
 
 def land_generation_records(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -98,9 +90,9 @@ def land_generation_records(spark: SparkSession, data_dir: str, table_path: str
     """Land all generation records into the current plant-fuel-month table and return it."""
     table_path = table_path or work_path(spark, "current", "generation_records")
     quarantine_path = quarantine_path or f"{table_path}_quarantine"
-    land_generation_batch(spark, read_table(spark, data_dir, "generation_records"),
+    land_generation_batch(read_table(spark, data_dir, "generation_records"),
                           table_path, quarantine_path)
-    return read_current(spark, table_path, CURRENT_GENERATION)
+    return read_current(spark, table_path, CURRENT_GENERATION, RECORD_KEY)
 
 
 def land_generator_snapshots(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -108,6 +100,6 @@ def land_generator_snapshots(spark: SparkSession, data_dir: str, table_path: str
     """Land all inventory records into the current generator-month table and return it."""
     table_path = table_path or work_path(spark, "current", "generator_snapshots")
     quarantine_path = quarantine_path or f"{table_path}_quarantine"
-    land_generator_batch(spark, read_table(spark, data_dir, "generator_snapshots"),
+    land_generator_batch(read_table(spark, data_dir, "generator_snapshots"),
                          table_path, quarantine_path)
-    return read_current(spark, table_path, CURRENT_GENERATORS)
+    return read_current(spark, table_path, CURRENT_GENERATORS, SNAPSHOT_KEY)

@@ -8,16 +8,18 @@ with thousands separators, '-' and blank cells, padded labels, published
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import accounting_number
 from gridlens.functions.text import clean_label
+from gridlens.operators.mix import ordinal_of, stack_bands
 from gridlens.operators.quality import check_status
 from gridlens.sources.landed_files import cell, landed_csv
 from gridlens.sources.tables import read_table
-from gridlens.vocab import REGIONAL_FUELS, REGIONAL_YEARS
+from gridlens.vocab import REGIONAL_FUELS, REGIONAL_STACK, REGIONAL_YEARS
 
 REGIONAL_FILE = "regional/system_generation_2012_2024.csv"
 HEADER_LINE = 2
@@ -35,7 +37,7 @@ def regional_cells(lines: DataFrame, file_name: str = REGIONAL_FILE,
     Labels are trimmed of Unicode white space; a cell is a number once its
     commas are removed, anything else ('-', blank) is 0.
     """
-    rows = landed_csv(lines, file_name, HEADER_LINE, max_columns=2 + len(years) + 2)
+    rows = landed_csv(lines, file_name, HEADER_LINE)
     entries = [F.struct(F.lit(y).alias("year"), accounting_number(cell(str(y))).alias("gwh"))
                for y in years]
     return rows.select(clean_label(cell("Region")).alias("region"),
@@ -117,3 +119,12 @@ def regional_import_share_of(lines: DataFrame) -> DataFrame:
 def regional_import_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of imported generation in the published system total, per year and fuel."""
     return regional_import_share_of(_lines(spark, data_dir))
+
+
+def regional_generation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked bands in GWh of the in-state, imported and published whole-system generation."""
+    views = {"in_state": in_state_generation, "imported": imported_generation, "system": system_generation}
+    rows = reduce(DataFrame.unionByName, (
+        view(spark, data_dir).withColumn("view", F.lit(name)) for name, view in views.items()))
+    return stack_bands(rows, ["view", "year"], ordinal_of("fuel", REGIONAL_STACK), "gwh").select(
+        "view", "year", "fuel", "gwh", "lower", "upper")

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import to_number
 from gridlens.functions.text import clean_label, map_values
-from gridlens.operators.categories import complete_categories, fold_categories
+from gridlens.operators.categories import complete_categories
 from gridlens.operators.mix import ordinal_of, stack_bands
 from gridlens.operators.quality import check_status
 from gridlens.plans.capacity import capacity_gw_of
+from gridlens.plans.generation import latest_year_rank_of
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import read_table
-from gridlens.vocab import CAPACITY_SOURCES, STATEMENT_FOLDS, STATEMENT_SOURCES, STATEMENT_SUFFIX
+from gridlens.vocab import CAPACITY_SOURCES, STATEMENT_SOURCES, STATEMENT_SUFFIX
 
 NOT_AVAILABLE = "Not Available"
 SHARES_FROM_YEAR = 2000
@@ -35,8 +36,7 @@ def year_end_figures(statements: DataFrame) -> DataFrame:
 
     Per year and trimmed description, the non-null value with the greatest
     YYYYMM wins (the annual month-13 row beats December); a year without one is
-    0.  Wood and Waste are added into Wood/Waste, and a Solar Thermal or Other
-    Biomass source is added into Solar or Wood/Waste when those occur.
+    0.  Wood and Waste are added into Wood/Waste.
     """
     description = clean_label("Description")
     kept = (statements
@@ -54,7 +54,6 @@ def year_end_figures(statements: DataFrame) -> DataFrame:
                           F.coalesce("value", F.lit(0.0)).alias("value"))
     totals = (sourced.where(F.col("source").isNotNull())
                      .groupBy("year", "source").agg(F.sum("value").alias("value")))
-    totals = fold_categories(totals, [], "year", "source", "value", STATEMENT_FOLDS)
     complete = complete_categories(totals, [], "year", "source", "value", CAPACITY_SOURCES, "present")
     return complete.withColumn("value", F.coalesce("value", F.lit(0.0)))
 
@@ -81,6 +80,11 @@ def year_end_capacity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select("year", "source", "share", "lower", "upper")
 
 
+def year_end_capacity_latest_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement's sources ranked by year-end capacity share in its latest year."""
+    return latest_year_rank_of(year_end_capacity_shares_of(_statements(spark, data_dir)))
+
+
 def statement_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's published total capacity against the sum of its source rows."""
     statements = _statements(spark, data_dir)

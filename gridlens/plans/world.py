@@ -24,6 +24,7 @@ from gridlens.vocab import (
     COUNTRY_MEASURES,
     HOURS_PER_YEAR_THOUSANDS,
     SERIES_MEASURES,
+    WORLD_GENERATION_STACK,
 )
 
 WORLD = "World"
@@ -81,6 +82,13 @@ def world_generation_shares(spark: SparkSession, data_dir: str,
     return unpivot_columns(wide, ["year"], labels, "source", "share")
 
 
+def world_generation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked-area bands of the World generation shares since 1985."""
+    shares = country_shares_of(_country(spark, data_dir).where(F.col("country") == WORLD))
+    return stack_bands(shares, ["year"], ordinal_of("source", WORLD_GENERATION_STACK), "share").select(
+        "year", "source", "share", "lower", "upper")
+
+
 def country_generation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation shares of nine sources per year since 1985 for every country and aggregate."""
     return country_shares_of(_country(spark, data_dir))

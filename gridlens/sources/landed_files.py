@@ -2,8 +2,8 @@
 
 Each file is decoded as UTF-8 when every one of its lines is valid UTF-8 and
 as Windows-1252 otherwise, so the choice is made per file, not per line.  CSV
-lines are split with Spark's own CSV parser (``from_csv``), which honours
-quoted cells with commas; columns are then found by header name or position.
+lines are split into all their cells, quoted ones with commas included; columns
+are then found by header name or position.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from gridlens.functions.text import clean_label
 UTF8 = "UTF-8"
 CP1252 = "windows-1252"
 
-# Quoted CSV as exported by spreadsheets: a doubled quote escapes a quote.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A cell with its comma: in quotes, where a doubled quote stands for one, or plain.
+_CSV_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def file_encodings(lines: DataFrame) -> DataFrame:
@@ -44,15 +44,16 @@ def decoded_lines(lines: DataFrame, file_names: Sequence[str] | None = None) ->
     )
 
 
-def csv_cells(text: Column | str, max_columns: int = 16) -> Column:
-    """The first ``max_columns`` cells of one CSV line as array<string> (blank cells are null).
+def csv_cells(text: Column | str) -> Column:
+    """All cells of one CSV line as array<string> (blank cells are null)."""
+    line = F.concat(F.col(text) if isinstance(text, str) else text, F.lit(","))
 
-    Spark's CSV parser drops tokens beyond the schema and pads short lines with
-    nulls, so the width only needs to cover the columns a report reads.
-    """
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
-    parsed = F.from_csv(F.col(text) if isinstance(text, str) else text, schema, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(max_columns)])
+    def value(cell: Column) -> Column:
+        inner = F.when(cell.rlike(r'(?s)^".*"$'), F.replace(
+            F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
+        return F.nullif(inner, F.lit(""))
+
+    return F.transform(F.regexp_extract_all(line, F.lit(_CSV_CELL), F.lit(1)), value)
 
 
 def is_blank(text: Column | str) -> Column:
@@ -61,7 +62,7 @@ def is_blank(text: Column | str) -> Column:
 
 
 def landed_csv(lines: DataFrame, file_name: str, header_line: int,
-               lower_header: bool = False, max_columns: int = 16) -> DataFrame:
+               lower_header: bool = False) -> DataFrame:
     """Rows of one landed CSV file after its header line.
 
     Lines up to ``header_line`` are skipped (blank ones included), the header's
@@ -75,7 +76,7 @@ def landed_csv(lines: DataFrame, file_name: str, header_line: int,
     per_file = rows.groupBy("file_name").agg(
         F.bool_and(is_valid_utf8("line")).alias("_utf8"),
         F.max(F.when(F.col("line_no") == header_line, F.col("line"))).alias("_header"))
-    names = F.transform(csv_cells(decode_with_fallback("_header", F.col("_utf8")), max_columns),
+    names = F.transform(csv_cells(decode_with_fallback("_header", F.col("_utf8"))),
                         lambda c: clean_label(c))
     if lower_header:
         names = F.transform(names, lambda c: F.lower(c))
@@ -84,15 +85,16 @@ def landed_csv(lines: DataFrame, file_name: str, header_line: int,
     text = decode_with_fallback("line", F.col("_utf8"))
     return (body.select("file_name", "line_no", "header", text.alias("text"))
                 .where(~is_blank("text"))
-                .select("file_name", "line_no", csv_cells("text", max_columns).alias("cells"), "header"))
+                .select("file_name", "line_no", csv_cells("text").alias("cells"), "header"))
 
 
 def cell(name: str) -> Column:
-    """The cell under the header ``name`` (null when the header has no such column)."""
+    """The cell under the header ``name``; a header without such a column is an error."""
     pos = F.array_position("header", F.lit(name)).cast("int")
-    return F.when(pos > 0, F.element_at("cells", pos))
+    missing = F.raise_error(F.lit(f"the landed file has no column '{name}'")).cast("string")
+    return F.when(pos > 0, F.get("cells", pos - 1)).otherwise(missing)
 
 
 def cell_at(position: int) -> Column:
-    """The cell at a 0-based position."""
-    return F.element_at("cells", position + 1)
+    """The cell at a 0-based position (null where the line is shorter)."""
+    return F.get("cells", F.lit(position))

@@ -1,8 +1,9 @@
 """Streaming upserts of landed records, and monthly totals kept correct under revisions.
 
 Landed records are read as a file stream in landing order.  Each micro-batch
-is applied with ``foreachBatch`` to a current table partitioned by the year of
-the record's month (latest landing per key wins, see :func:`gridlens.operators.landing.upsert_latest`).
+is appended with ``foreachBatch`` to a current table partitioned by the year of
+the record's month; readers take the latest landing per key.  Give a job the same
+folder again and it goes on where it stopped.
 The stream's checkpoint records which files were processed; a batch that is
 replayed after a restart is applied again with the same result, so a restart
 neither loses nor doubles records.  No record is dropped for lateness: there
@@ -17,9 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from gridlens.functions.text import map_values
-from gridlens.operators.landing import read_current, upsert_latest
+from gridlens.operators.landing import append_batch, read_current
 from gridlens.plans.capacity import SNAPSHOT_KEY
 from gridlens.plans.generation import RECORD_KEY
 from gridlens.plans.landing import (
@@ -34,6 +36,13 @@ from gridlens.sources.schemas import GENERATION_RECORDS, GENERATOR_SNAPSHOTS
 from gridlens.vocab import FUEL_CODE_SOURCES
 
 
+MONTHLY_TOTALS = StructType([
+    StructField("location", StringType()), StructField("period", StringType()),
+    StructField("source", StringType()), StructField("value", DoubleType()),
+    StructField("summed_at", TimestampType()),
+])
+
+
 def landed_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None
                   ) -> DataFrame:
     """A file stream of landed Parquet records (a folder, or a glob of files)."""
@@ -57,24 +66,22 @@ def stream_current_generation(spark: SparkSession, source: str, table_path: str,
                               files_per_batch: int | None = None) -> DataFrame:
     """Stream landed generation records into the current plant-fuel-month table; return it."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, typed_generation(batch), table_path, RECORD_KEY,
-                      "fetched_at", year_partition())
+        append_batch(typed_generation(batch), table_path, year_partition())
 
     run_until_caught_up(landed_stream(spark, source, GENERATION_RECORDS, files_per_batch),
                         apply, checkpoint)
-    return read_current(spark, table_path, CURRENT_GENERATION).drop("generation_units")
+    return read_current(spark, table_path, CURRENT_GENERATION, RECORD_KEY).drop("generation_units")
 
 
 def stream_current_generators(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                               files_per_batch: int | None = None) -> DataFrame:
     """Stream landed inventory records into the current generator-month table; return it."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, typed_generators(batch), table_path, SNAPSHOT_KEY,
-                      "fetched_at", year_partition())
+        append_batch(typed_generators(batch), table_path, year_partition())
 
     run_until_caught_up(landed_stream(spark, source, GENERATOR_SNAPSHOTS, files_per_batch),
                         apply, checkpoint)
-    current = read_current(spark, table_path, CURRENT_GENERATORS)
+    current = read_current(spark, table_path, CURRENT_GENERATORS, SNAPSHOT_KEY)
     return current.select("period", "plant_id", "generator_id", "technology", "capacity_mw",
                           "fetched_at")
 
@@ -91,51 +98,47 @@ def stream_monthly_totals(spark: SparkSession, source: str, table_path: str, tot
                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream generation records and keep monthly totals per state and source up to date.
 
-    Each micro-batch upserts the current records of mapped fuel codes, then
-    recomputes the totals of exactly the years it touched from the current
-    table, so a late or revised record replaces its earlier contribution.
+    Each micro-batch is appended to the current records; the months it holds are then summed
+    anew from them and appended to the totals, where the latest sum of a month counts.
     """
-    name, _ = year_partition()
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        mapped = batch.where(F.col("fueltypeid").isin(list(FUEL_CODE_SOURCES)))
-        touched = upsert_latest(session, typed_generation(mapped), table_path, RECORD_KEY,
-                                "fetched_at", year_partition())
-        if not touched:
-            return
-        current = spark.read.parquet(table_path).where(F.col(name).isin(touched))
-        totals = monthly_totals_of(current).withColumn(name, year_partition()[1])
-        (totals.hint("rebalance", name).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(name).parquet(totals_path))
+        mapped = typed_generation(batch.where(F.col("fueltypeid").isin(list(FUEL_CODE_SOURCES))))
+        append_batch(mapped, table_path, year_partition())
+        current = read_current(batch.sparkSession, table_path, CURRENT_GENERATION, RECORD_KEY)
+        touched = current.join(mapped.select("period").distinct(), "period", "left_semi")
+        (monthly_totals_of(touched).withColumn("summed_at", F.current_timestamp())
+            .write.mode("append").parquet(totals_path))
 
     run_until_caught_up(landed_stream(spark, source, GENERATION_RECORDS, files_per_batch),
                         apply, checkpoint)
-    return spark.read.parquet(totals_path).select("location", "period", "source", "value")
+    return read_current(spark, totals_path, MONTHLY_TOTALS, ["location", "period", "source"],
+                        "summed_at").drop("summed_at")
 
 
 def _landed_glob(data_dir: str, table: str) -> str:
-    """Files of a landed table in a data folder (``<table>*.parquet``), as a stream source."""
-    return os.path.join(data_dir, f"{table}*.parquet")
+    """One landed table in a data folder, as a pattern: a stream takes no path of a single file."""
+    return os.path.join(data_dir, f"{{{table}}}.parquet")
 
 
-def stream_generation_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_generation_current(spark: SparkSession, data_dir: str,
+                              folder: str | None = None) -> DataFrame:
     """Streaming upsert of landed generation records into the current plant-fuel-month table."""
-    base = work_path(spark, "stream", "generation_current")
+    base = folder or work_path(spark, "stream", "generation_current")
     return stream_current_generation(spark, _landed_glob(data_dir, "generation_records"),
                                      f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_generator_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_generator_current(spark: SparkSession, data_dir: str,
+                             folder: str | None = None) -> DataFrame:
     """Streaming upsert of landed inventory records into the current generator-month table."""
-    base = work_path(spark, "stream", "generator_current")
+    base = folder or work_path(spark, "stream", "generator_current")
     return stream_current_generators(spark, _landed_glob(data_dir, "generator_snapshots"),
                                      f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_monthly_generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_generation_totals(spark: SparkSession, data_dir: str,
+                                     folder: str | None = None) -> DataFrame:
     """Streaming monthly generation per state and source, correct under late and revised records."""
-    base = work_path(spark, "stream", "monthly_totals")
+    base = folder or work_path(spark, "stream", "monthly_totals")
     return stream_monthly_totals(spark, _landed_glob(data_dir, "generation_records"),
                                  f"{base}/current", f"{base}/totals", f"{base}/checkpoint")

@@ -79,12 +79,6 @@ STATEMENT_SOURCES: dict[str, str] = {
     "Battery Storage": "Battery",
 }
 
-# Statement categories added into a parent source when both occur in a table.
-STATEMENT_FOLDS: dict[str, str] = {
-    "Solar Thermal": "Solar",
-    "Other Biomass": "Wood/Waste",
-}
-
 # Country electricity table: measure column -> source, in the table's column order
 # (also the column order of the wide world-shares file).
 COUNTRY_MEASURES: dict[str, str] = {
@@ -160,3 +154,10 @@ MW_PER_GW = 1000.0
 TBTU_PER_QUAD = 1000.0
 MMBTU_PER_BARREL = 5.8
 HOURS_PER_YEAR_THOUSANDS = 8.76  # TWh / (GW * 8.76) is a capacity factor
+
+# Fuels of the regional cross-tab, stack order.
+REGIONAL_STACK: list[str] = [
+    "Coal", "Oil", "Oil/Other", "Other (Waste Heat / Petroleum Coke)", "Unspecified",
+    "Unspecified Imports", "Natural Gas", "Nuclear", "Biomass", "Geothermal", "Large Hydro",
+    "Small Hydro", "Solar", "Wind",
+]

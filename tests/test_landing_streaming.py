@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from gridlens.plans.capacity import SNAPSHOT_KEY
+from gridlens.plans.generation import RECORD_KEY
 from gridlens.plans.landing import (
     CURRENT_GENERATION,
+    CURRENT_GENERATORS,
     land_generation_batch,
     land_generator_batch,
 )
@@ -54,20 +57,20 @@ def _landing_order_batches(records, n):
 def test_increments_and_reruns_give_the_same_table(spark, scratch):
     records = _records(spark)
     once = os.path.join(scratch, "once")
-    land_generation_batch(spark, records, once, once + "_q")
+    land_generation_batch(records, once, once + "_q")
     with_seconds = records.withColumn("fetched_at_s", F.unix_timestamp("fetched_at").cast("double"))
     batches = _landing_order_batches(with_seconds, 3)
     stepwise = os.path.join(scratch, "stepwise")
     for b in batches:
-        land_generation_batch(spark, b, stepwise, stepwise + "_q")
-    land_generation_batch(spark, batches[1], stepwise, stepwise + "_q")   # a rerun of an old batch
-    a = [tuple(r) for r in read_current(spark, once, CURRENT_GENERATION).collect()]
-    b = [tuple(r) for r in read_current(spark, stepwise, CURRENT_GENERATION).collect()]
+        land_generation_batch(b, stepwise, stepwise + "_q")
+    land_generation_batch(batches[1], stepwise, stepwise + "_q")   # a rerun of an old batch
+    a = [tuple(r) for r in read_current(spark, once, CURRENT_GENERATION, RECORD_KEY).collect()]
+    b = [tuple(r) for r in read_current(spark, stepwise, CURRENT_GENERATION, RECORD_KEY).collect()]
     assert_same_rows(a, b)
     best = _expected_current(records)
     assert len(a) == len(best)
-    q_once = spark.read.parquet(once + "_q").count()
-    q_step = spark.read.parquet(stepwise + "_q").count()
+    q_once = spark.read.parquet(once + "_q").dropDuplicates([*RECORD_KEY, "fetched_at"]).count()
+    q_step = spark.read.parquet(stepwise + "_q").dropDuplicates([*RECORD_KEY, "fetched_at"]).count()
     bad = records.where(F.col("generation").isNotNull()
                         & ~F.col("generation").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"))
     assert q_once == q_step == bad.dropDuplicates(["plant_id", "fueltypeid", "period", "fetched_at"]).count()
@@ -78,10 +81,10 @@ def test_increments_and_reruns_give_the_same_table(spark, scratch):
 def test_generator_landing_twice_is_idempotent(spark, scratch):
     snapshots = read_table(spark, os.path.join(data_root(), SMALL), "generator_snapshots")
     path = os.path.join(scratch, "gen")
-    land_generator_batch(spark, snapshots, path, path + "_q")
-    first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    land_generator_batch(spark, snapshots, path, path + "_q")
-    second = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    land_generator_batch(snapshots, path, path + "_q")
+    first = sorted(map(str, read_current(spark, path, CURRENT_GENERATORS, SNAPSHOT_KEY).collect()))
+    land_generator_batch(snapshots, path, path + "_q")
+    second = sorted(map(str, read_current(spark, path, CURRENT_GENERATORS, SNAPSHOT_KEY).collect()))
     assert first == second
     assert len(first) == snapshots.select("plant_id", "generator_id", "period").distinct().count()
 
@@ -154,3 +157,17 @@ def test_stream_totals_follow_revisions_and_late_records(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [
         ("CA", "2021-01", "Nuclear", 1.0), ("TX", "2019-07", "Wind", 4.0),
         ("TX", "2021-01", "Coal", 17.0)]
+
+
+def test_a_small_batch_rewrites_nothing_and_an_empty_table_is_empty(spark, scratch):
+    table = os.path.join(scratch, "table")
+    assert read_current(spark, table, CURRENT_GENERATION, RECORD_KEY).count() == 0
+    make_tables(spark, scratch, {"generation_records": [
+        _gen("2021-01", 1, "COW", "10", "2021-03-01"), _gen("2021-02", 1, "COW", "5", "2021-03-01")]})
+    records = read_table(spark, scratch, "generation_records")
+    land_generation_batch(records, table, table + "_q")
+    before = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    land_generation_batch(records.where("period = '2021-01'"), table, table + "_q")
+    after = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    assert before < after
+    assert read_current(spark, table, CURRENT_GENERATION, RECORD_KEY).count() == 2
