@@ -28,28 +28,41 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _WHOLE, _LEFT, _RIGHT, _REPLACED = (np.uint64(x) for x in (3, 5, 7, 11))
 
 
-def _sums(words: np.ndarray) -> np.ndarray:
-    """Hashes of the first 0, 1, 2, ... words."""
-    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words)))))
+def _joined(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all lines in a row, and where each line's words begin and end."""
+    words = list(text_words(lines))
+    bounds = np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))
+    return np.concatenate([*words, np.empty(0, np.uint64)]), bounds
 
 
-def half_keys(words: np.ndarray) -> np.ndarray:
-    """Keys of which lines one word apart share at least one: halves as for this length and for one less."""
-    n, sums, back = len(words), _sums(words), powers(_INVERSE, len(words) + 1)
-    sizes = np.array([n, n - 1])
-    halves = sizes // 2
-    cuts = n - sizes + halves
-    lengths = sizes.astype(np.uint64)
-    left = sums[halves] + lengths * _LEFT
-    right = (sums[n] - sums[cuts]) * back[cuts] * _RIGHT + lengths
-    return mixed(np.concatenate((left, right)))
+class LineHashes:
+    """Hashes of runs of words within many lines; a run's hash doesn't depend on where it stands."""
 
+    def __init__(self, words: np.ndarray):
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words)))))
+        self.back = powers(_INVERSE, len(words) + 2)
 
-def deletion_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the line without each word: with the word's place, and without it."""
-    sums = _sums(words)
-    left = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(_INVERSE)
-    return mixed(left * _REPLACED + np.arange(len(words), dtype=np.uint64)), mixed(left * _WHOLE)
+    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
+
+    def whole_keys(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed(self.run(start, end) * _WHOLE)
+
+    def half_keys(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Four keys per line; lines one word apart share at least one: halves as for this length and for one less."""
+        keys = []
+        for size in (end - start, end - start - 1):
+            half = size // 2
+            rest = size - half
+            keys.append(self.run(start, start + half) + size.astype(np.uint64) * _LEFT)
+            keys.append(self.run(end - rest, end) * _RIGHT + size.astype(np.uint64))
+        return mixed(np.stack(keys, axis=1))
+
+    def deletion_keys(self, start: np.ndarray, end: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of lines without the given word: with the word's place, and without it."""
+        after = (self.sums[end] - self.sums[word + 1]) * self.back[start + 1]
+        left = self.run(start, word) + after
+        return mixed(left * _REPLACED + (word - start).astype(np.uint64)), mixed(left * _WHOLE)
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:
@@ -68,30 +81,34 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        hashes, keys = [], []
-        for words in text_words(batch.column(2)):
-            compared = len(words) >= MIN_WORDS
-            hashes.append(mixed(_sums(words)[-1:] * _WHOLE).view(np.int64)[0] if compared else None)
-            keys.append(half_keys(words).view(np.int64) if compared else [])
+        words, bounds = _joined(batch.column(2))
+        compared = np.flatnonzero(np.diff(bounds) >= MIN_WORDS)
+        start, end = bounds[compared], bounds[compared + 1]
+        hashes = LineHashes(words)
+        keys = hashes.half_keys(start, end)
+        ends = np.arange(len(compared) + 1, dtype=np.int32) * keys.shape[1]
+        taken = pa.array(compared)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+            [batch.column(0).take(taken), batch.column(1).take(taken),
+             pa.array(hashes.whole_keys(start, end).view(np.int64)),
+             pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))],
             ["doc_id", "line_no", "hash", "halves"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 1 << 20):
-        rows, keys, kinds = [], [], []
-        for row, words in enumerate(text_words(batch.column(2))):
-            replaced, removed = deletion_keys(words)
-            keys += [replaced, removed, mixed(_sums(words)[-1:] * _WHOLE)]
-            kinds += [np.repeat([0, 1, 2], [len(words), len(words), 1])]
-            rows.append(np.full(2 * len(words) + 1, row))
-        if rows:
-            taken = pa.array(np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(taken), batch.column(1).take(taken),
-                 pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(kinds), pa.int32())],
-                ["hash", "first", "key", "kind"])
+        words, bounds = _joined(batch.column(2))
+        hashes = LineHashes(words)
+        lines = np.arange(batch.num_rows)
+        line = np.repeat(lines, np.diff(bounds))
+        replaced, removed = hashes.deletion_keys(bounds[line], bounds[line + 1], np.arange(len(words)))
+        taken = pa.array(np.concatenate((line, line, lines)))
+        keys = np.concatenate((replaced, removed, hashes.whole_keys(bounds[:-1], bounds[1:])))
+        kinds = np.repeat([0, 1, 2], [len(line), len(line), len(lines)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(taken), batch.column(1).take(taken),
+             pa.array(keys.view(np.int64)), pa.array(kinds, pa.int32())],
+            ["hash", "first", "key", "kind"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +126,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null")
     place = F.struct("doc_id", "line_no")
     signed = _lines(docs).mapInArrow(
-        _signed, "doc_id long, line_no int, hash long, halves array<long>").where("hash is not null").checkpoint()
+        _signed, "doc_id long, line_no int, hash long, halves array<long>").checkpoint()
     firsts = signed.groupBy("hash").agg(F.min(place).alias("first"))
     halves = signed.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b")
