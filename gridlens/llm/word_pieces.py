@@ -1,7 +1,8 @@
 """Texts cut into words without copying, and a table that encodes each distinct word once.
 
-A piece is a word with the white space before it.  No tokenizer rule used here joins
-characters across such a cut, so encoding the pieces gives the same ids as the whole text.
+A piece is a word with the white space before it, or the punctuation that ends a word.  No
+tokenizer rule used here joins characters across such a cut, so encoding the pieces gives the
+same ids as the whole text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ import pyarrow.compute as pc
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+# Punctuation that special tokens don't hold, and that begins no contraction.
+_STOP = np.zeros(256, bool)
+_STOP[list(b'!"#$%&()*,.:;?')] = True
 # Texts with white space outside ASCII stay in one piece: a run of blanks must not be cut.
 _OTHER_BLANK = "[\u0085   -     　]"
 
@@ -39,6 +45,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = offsets - offsets[0]
     begins = _BLANK[data]
     begins[1:] &= ~begins[:-1].copy()
+    begins[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
     for i in np.flatnonzero(pc.match_substring_regex(texts, _OTHER_BLANK).to_numpy(zero_copy_only=False)):
         begins[cuts[i]:cuts[i + 1]] = False
     begins[cuts[:-1][np.diff(cuts) > 0]] = True

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridlens.llm import encoding, exact_dedup, line_dedup, near_duplicates, neighbours, packing
@@ -14,6 +15,7 @@ from gridlens.llm import private_data, sharding, toxicity
 from gridlens.llm.chat import chat_examples, conversation_digests, read_turns
 from gridlens.llm.components import connected_components
 from gridlens.llm.fuzzy_lexicon import FuzzyLexicon
+from gridlens.llm.word_pieces import WordTable
 
 WORDS = [f"w{i}" for i in range(60)]
 LONG = " ".join(WORDS * 4)
@@ -103,6 +105,22 @@ def test_encoding_and_packing_match_the_library(docs):
     assert sum(p.length for p in pieces) > 2 * packing.LENGTH and len(held) == 4  # no two of the longest fit
 
 
+def test_word_table_encodes_like_the_library():
+    from tokenizers import Tokenizer
+
+    # Made-up texts: random runs of characters on which tokenizer rules differ.
+    parts = ["a", "Don't", "'s", "é", "e\u0301", ".", ",", "...", "!'s", "(", ")", "#", "&&&", "=\u0338", "12", " ", "  ", "\n",
+             "\t", "<|endoftext|>", "<|startoftext|>", "|", "\u00a0", "ß.", "中", "$"]
+    picks = np.random.default_rng(8).integers(0, len(parts), (3000, 12))
+    texts = ["".join(parts[i] for i in row) for row in picks]
+    for name in (encoding.WORD_TOKENIZER, packing.TOKENIZER):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        ids, bounds = WordTable(path).encode(pa.array(texts))
+        expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+        wrong = [t for t, a, b, e in zip(texts, bounds, bounds[1:], expected) if ids[a:b].tolist() != e.ids]
+        assert not wrong
+
+
 def test_toxicity_learns_words_stems_and_misspellings(spark):
     # Made-up labels: "nastyword" and words that begin with "grumb" mark toxic texts.
     texts = [f"plain talk number{i} and more" for i in range(80)]
