@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -131,18 +132,18 @@ def fit_toxicity(texts: list[str], toxic: list[int], clean_weight: float = 1.0)
         seldom = (good[entry] + 0.5) / (len(texts) - len(words_of_toxic) + 1)
         model.weights[word if whole else entry, 0] = max(0.1, float(np.log(often / seldom)))
 
-    gains = {s: len(d) for s, d in able.items()}
+    # The entry that explains most open documents comes next; gains only fall, so a stale one is put back.
+    ranked = sorted(able, key=lambda s: (-good[s], len(s), s), reverse=True)
+    gains = [(-len(able[s]), rank) for rank, s in enumerate(ranked)]
+    heapify(gains)
     while gains:
-        best = max(gains, key=lambda s: (gains[s], -good[s], len(s), s))
-        now = len(able[best] & open_docs)
-        if now == gains[best]:
-            add(best)
-            open_docs -= able[best]
-            del gains[best]
-        elif now < MIN_DOCS:
-            del gains[best]
-        else:
-            gains[best] = now
+        gain, rank = heappop(gains)
+        now = len(able[ranked[rank]] & open_docs)
+        if now == -gain:
+            add(ranked[rank])
+            open_docs -= able[ranked[rank]]
+        elif now >= MIN_DOCS:
+            heappush(gains, (-now, rank))
     # Frequent entries whose documents others explain too.
     for s in sorted(able, key=lambda s: (-len(able[s]), good[s], -len(s), s)):
         if len(able[s]) < max(20, len(words_of_toxic) // 50):
