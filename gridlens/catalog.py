@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import capacity, consumption, generation, landed, landing, plants, regional
-from gridlens.plans import statement, world
+from gridlens.plans import capacity, consumption, fleet, generation, landed, landing, load_review
+from gridlens.plans import plants, regional, statement, trends, world
 from gridlens.streaming import current
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -111,4 +111,19 @@ REPORTS: dict[str, Report] = {
     "stream_generation_current": current.stream_generation_current,
     "stream_generator_current": current.stream_generator_current,
     "stream_monthly_generation_totals": current.stream_monthly_generation_totals,
+    # Histories, long spans and load reviews.
+    "out_of_service_spells": fleet.out_of_service_spells,
+    "generator_history": fleet.generator_history,
+    "state_fleet_age": fleet.state_fleet_age,
+    "plant_record_mismatches": fleet.plant_record_mismatches,
+    "trailing_year_generation_mix": trends.trailing_year_generation_mix,
+    "generation_share_vintages": trends.generation_share_vintages,
+    "long_run_generation_mix": trends.long_run_generation_mix,
+    "unreadable_measures": load_review.unreadable_measures,
+    "fossil_fuel_cost": consumption.fossil_fuel_cost,
+    "energy_self_sufficiency": consumption.energy_self_sufficiency,
+    "plant_capacity_factor_outliers": plants.plant_capacity_factor_outliers,
+    "operator_portfolios": plants.operator_portfolios,
+    "statement_monthly_capacity": statement.statement_monthly_capacity,
+    "landed_csv_cells": landed.landed_csv_cells,
 }

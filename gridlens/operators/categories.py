@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.text import map_values
+
 
 def complete_categories(totals: DataFrame, keys: Sequence[str], period: str, category: str,
                         value: str, categories: Sequence[str], fill: str = "absent") -> DataFrame:
@@ -70,3 +72,16 @@ def first_match(catalog: DataFrame, targets: Sequence[str], name: str = "name",
     best = matching.groupBy("target").agg(
         F.min_by(F.struct(*columns), F.col(position)).alias("_m"))
     return best.select("target", *[F.col(f"_m.{c}").alias(c) for c in columns])
+
+
+def fold_children(rows: DataFrame, category: str, children: Mapping[str, str]) -> DataFrame:
+    """Relabel child categories as their parents, but only where the parent occurs itself.
+
+    ``children`` maps each child to its parent.  Whether a parent occurs is judged over the whole
+    table; children of one that doesn't are dropped.  Meant for aggregated rows: all rows of a
+    category meet in one group.
+    """
+    parent = map_values(category, children)
+    own = F.max(parent.isNull()).over(Window.partitionBy(F.coalesce(parent, F.col(category))))
+    return (rows.withColumn("_own", own).where(parent.isNull() | F.col("_own"))
+                .withColumn(category, F.coalesce(parent, F.col(category))).drop("_own"))

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 FIXED_WIDTH = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp"}
 Columns = Sequence[str] | Mapping[str, Column | str]
@@ -58,18 +58,23 @@ def append_batch(batch: DataFrame, table_path: str, partition: tuple[str, Column
 
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str],
-                 order: str = "fetched_at") -> DataFrame:
+                 order: str = "fetched_at", partitions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The latest landing of every key in a table of appended batches, in the declared column order.
 
+    ``partitions`` names the values of a partition column to read; the others' files aren't opened.
     A table without any batch yet is empty.
     """
+    wanted = partitions or {}
+    read = StructType([*schema.fields, *(StructField(name, StringType()) for name in wanted)])
     try:
-        landed = spark.read.schema(schema).parquet(table_path)
+        landed = spark.read.schema(read).parquet(table_path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return latest_per_key(landed, keys, order).select(*schema.fieldNames())
+    for name, values in wanted.items():
+        landed = landed.where(F.col(name).isin(list(values)))
+    return latest_per_key(landed.select(*schema.fieldNames()), keys, order).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, table_path: str, new_path: str, schema: StructType, keys: Sequence[str],

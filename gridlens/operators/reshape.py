@@ -61,6 +61,13 @@ def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str,
     return df.groupBy(*index).agg(*out)
 
 
+def pivot_sum(df: DataFrame, index: Sequence[str], column: str, value: str,
+              categories: Mapping[str, str]) -> DataFrame:
+    """One row per index with the sum of each category's values in a column of its own; null without any."""
+    return df.groupBy(*index).agg(*(F.sum(F.when(F.col(column) == category, F.col(value))).alias(name)
+                                    for category, name in categories.items()))
+
+
 def select_present(df: DataFrame, renames: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Keep ``keep`` plus the columns of ``renames`` that exist, renamed; absent ones are skipped.
 

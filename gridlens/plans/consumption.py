@@ -19,6 +19,7 @@ from gridlens.functions.text import classify_keywords, map_values, year_prefix
 from gridlens.operators.categories import first_match
 from gridlens.operators.quality import check_status
 from gridlens.operators.reshape import pivot_unique, unique_rows
+from gridlens.plans.landed import fuel_prices
 from gridlens.sources.api_pages import (
     facet_catalog,
     latest_facet_catalog,
@@ -35,6 +36,7 @@ from gridlens.vocab import (
     WORLD_FOSSIL_PRODUCTS,
 )
 
+PRODUCTION_ACTIVITY = "1"
 CONSUMPTION_ACTIVITY = "2"
 WORLD_REGION = "WORL"
 QUAD_UNIT = "QBTU"
@@ -277,3 +279,52 @@ def product_unit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed total-energy responses that add no records, with the reason (errors, retries, no envelope)."""
     return rejected_responses(_responses(spark, data_dir))
+
+
+def fossil_fuel_cost_of(consumption: DataFrame, prices: DataFrame) -> DataFrame:
+    """Million dollars per month for gas and oil: trillion Btu used times dollars per million Btu.
+
+    Only months in both tables have a row; a cost is null if either of its factors is.
+    """
+    both = consumption.join(prices, "period").select(
+        "period", (F.col("gas") * F.col("gas_us")).alias("gas_cost"), (F.col("oil") * F.col("oil_mmbtu")).alias("oil_cost"))
+    return both.withColumn("total_cost", F.col("gas_cost") + F.col("oil_cost"))
+
+
+def fossil_fuel_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the nation's monthly gas and oil consumption cost at market prices."""
+    return fossil_fuel_cost_of(monthly_fossil_consumption(spark, data_dir), fuel_prices(spark, data_dir))
+
+
+TOO_SMALL = "(s)"  # stands for a figure too small to show
+PRIMARY_PRODUCTS = ["Coal", "Dry natural gas", "Petroleum and other liquids", "Nuclear", "Renewables and other"]
+
+
+def energy_self_sufficiency_of(records: DataFrame) -> DataFrame:
+    """Production, consumption, net imports and production over consumption per area, year and product.
+
+    An area's total production is the sum of its five primary products where it isn't published;
+    figures too small to show are then 0, and one that is missing leaves the total unknown.
+    """
+    produced = F.col("activityId") == PRODUCTION_ACTIVITY
+    rows = records.where((F.col("unit") == QUAD_UNIT) & F.col("activityId").isin(PRODUCTION_ACTIVITY, CONSUMPTION_ACTIVITY))
+    figures = rows.groupBy(
+        F.col("countryRegionId").alias("country_region_id"), F.col("period").cast("int").alias("year"),
+        F.col("productName").alias("product")).agg(
+        F.sum(F.when(produced, to_number("value"))).alias("production"),
+        F.sum(F.when(~produced, to_number("value"))).alias("consumption"),
+        F.bool_and(F.when(produced, F.col("value").eqNullSafe(TOO_SMALL))).alias("small"))
+    primary = F.when(F.col("product").isin(PRIMARY_PRODUCTS),
+                     F.coalesce("production", F.when(F.col("small"), F.lit(0.0))))
+    area_year = Window.partitionBy("country_region_id", "year")
+    summed = F.when(F.count(primary).over(area_year) == len(PRIMARY_PRODUCTS), F.sum(primary).over(area_year))
+    production = F.when(F.col("product") == TOTAL_ENERGY_TARGET, F.coalesce("production", summed)).otherwise(F.col("production"))
+    return figures.withColumn("production", production).select(
+        "country_region_id", "year", "product", "production", "consumption",
+        (F.col("consumption") - F.col("production")).alias("net_imports"),
+        F.when(F.col("consumption") != 0, F.col("production") / F.col("consumption")).alias("self_sufficiency"))
+
+
+def energy_self_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its energy each area produces itself, per year and product and in total."""
+    return energy_self_sufficiency_of(_records(spark, data_dir))

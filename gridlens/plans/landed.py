@@ -1,7 +1,7 @@
 """Reports read from landed text exports (stored one row per line).
 
-Each export is decoded per file (UTF-8, else Windows-1252), split with Spark's
-CSV parser and addressed by header name or column position.  Everything is
+Each export is decoded per file (UTF-8, else Windows-1252), split into cells
+and addressed by header name or column position.  Everything is
 expressed over the line table, so many files (or many versions of a file)
 are processed by the same job.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import convert_unit, to_number
 from gridlens.functions.text import format_percent_label
 from gridlens.operators.mix import rank_rows
-from gridlens.sources.landed_files import cell, cell_at, decoded_lines, file_encodings, landed_csv
+from gridlens.sources.landed_files import cell, cell_at, csv_records, decoded_lines, file_encodings, landed_csv, record_cells
 from gridlens.sources.tables import read_table
 from gridlens.vocab import MIX_EXCLUDED_LABELS, MMBTU_PER_BARREL
 
@@ -41,6 +41,11 @@ def landed_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_encodings(_lines(spark, data_dir))
 
 
+def landed_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed text export as CSV cells, quoted line breaks included."""
+    return record_cells(csv_records(_lines(spark, data_dir)))
+
+
 def fuel_prices_of(lines: DataFrame, file_name: str = PRICE_FILE,
                    header_line: int = PRICE_HEADER_LINE) -> DataFrame:
     """Monthly prices from a spreadsheet export: columns 0 date, 1 oil, 7 US gas, 8 European gas.

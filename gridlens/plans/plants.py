@@ -17,6 +17,7 @@ from gridlens.functions.text import days_in_month, year_prefix
 from gridlens.operators.categories import complete_categories
 from gridlens.operators.landing import latest_per_key
 from gridlens.operators.mix import share_of_total, top_k
+from gridlens.operators.reshape import pivot_sum
 from gridlens.plans.capacity import SNAPSHOT_KEY, capacity_text, current_capacity
 from gridlens.plans.generation import PUBLISHED_TOTAL_CODE, RECORD_KEY, mapped_generation
 from gridlens.sources.tables import read_table
@@ -172,3 +173,31 @@ def state_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly implied capacity factor per state and source, current generation over inventory capacity hours."""
     return state_capacity_factor_of(read_table(spark, data_dir, "generation_records"),
                                     read_table(spark, data_dir, "generator_snapshots"))
+
+
+def plant_capacity_factor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose yearly capacity factor is above 1 or below 0, as misreported units make it."""
+    return plant_capacity_factor(spark, data_dir).where((F.col("factor") > 1) | (F.col("factor") < 0))
+
+
+def operator_portfolios_of(records: DataFrame, plants: DataFrame) -> DataFrame:
+    """One row per operator and year with a column per source, the number of plants and the total.
+
+    A source that an operator lacks in a year is null; one that nobody has is 0 everywhere.
+    Each plant's year becomes one wide row before the registry is joined.
+    """
+    columns = {source: source.lower().replace("/", "_") for source in GENERATION_SOURCES}
+    per_plant = pivot_sum(mapped_generation(records), ["plant_id", "year"], "source", "value", columns)
+    owned = plants.where(F.col("operator_name").isNotNull()).select("plant_id", "operator_name")
+    names = list(columns.values())
+    sums = per_plant.join(owned, "plant_id").groupBy("operator_name", "year").agg(
+        F.count("*").alias("plants"), *(F.sum(c).alias(c) for c in names))
+    anywhere = sums.select(F.struct(*((F.count(c) > 0).alias(c) for c in names))).scalar()
+    filled = [F.coalesce(F.col(c), F.when(~anywhere[c], F.lit(0.0))).alias(c) for c in names]
+    total = sum((F.coalesce(c, F.lit(0.0)) for c in names), F.lit(0.0))
+    return sums.select("operator_name", "year", "plants", *filled, total.alias("total"))
+
+
+def operator_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operator's yearly generation portfolio as a wide table, one column per source."""
+    return operator_portfolios_of(read_table(spark, data_dir, "generation_records"), _plants(spark, data_dir))

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import to_number
 from gridlens.functions.text import clean_label, map_values
-from gridlens.operators.categories import complete_categories
+from gridlens.operators.categories import complete_categories, fold_children
 from gridlens.operators.mix import ordinal_of, stack_bands
 from gridlens.operators.quality import check_status
+from gridlens.operators.spells import month_number, month_text
 from gridlens.plans.capacity import capacity_gw_of
 from gridlens.plans.generation import latest_year_rank_of
 from gridlens.session import work_path
 from gridlens.sources.sinks import write_table
 from gridlens.sources.tables import read_table
-from gridlens.vocab import CAPACITY_SOURCES, STATEMENT_SOURCES, STATEMENT_SUFFIX
+from gridlens.vocab import CAPACITY_SOURCES, STATEMENT_CHILDREN, STATEMENT_SOURCES, STATEMENT_SUFFIX
 
 NOT_AVAILABLE = "Not Available"
 SHARES_FROM_YEAR = 2000
@@ -117,3 +118,41 @@ def inventory_vs_statement(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["year", "source"], "full"))
     return joined.select("year", "source", "inventory_gw", "statement_gw",
                          (F.col("inventory_gw") - F.col("statement_gw")).alias("diff"))
+
+
+def statement_monthly_capacity_of(statements: DataFrame) -> DataFrame:
+    """(yyyymm, source, gw, filled): every calendar month of every source, with gaps filled.
+
+    A month without a number keeps the description's latest earlier one, or 0 before the first;
+    ``filled`` tells whether any part of the figure is such a stand-in.  A child category counts as
+    its parent if the parent has rows of its own, and is dropped otherwise.
+    """
+    description = clean_label("Description")
+    period = F.col("YYYYMM").cast("string")
+    kept = statements.where(
+        ~F.col("Value").eqNullSafe(NOT_AVAILABLE) & ~F.lower(description).contains("total")
+        & period.rlike("^[0-9]{4}(0[1-9]|1[0-2])$"))
+    prefix = F.regexp_replace(description, r"\Q" + STATEMENT_SUFFIX + r"\E$", "")
+    known = map_values(prefix, STATEMENT_SOURCES | {child: child for child in STATEMENT_CHILDREN})
+    figures = kept.groupBy(
+        description.alias("description"), known.alias("source"),
+        month_number(F.concat(F.left(period, F.lit(4)), F.lit("-"), F.right(period, F.lit(2)))).alias("month"),
+    ).agg(F.sum(to_number("Value")).alias("value")).where("source is not null")
+    folded = fold_children(figures, "source", STATEMENT_CHILDREN)
+    # An empty cell for every month joins the figures of each description, so that no month is missing.
+    everything = Window.partitionBy()
+    spans = folded.groupBy("description", "source").agg(F.min("month").alias("low"), F.max("month").alias("high"))
+    axis = F.sequence(F.min("low").over(everything), F.max("high").over(everything))
+    empty = spans.select("description", "source", axis.alias("months")).select(
+        "description", "source", F.explode("months").alias("month"), F.lit(None).cast("double").alias("value"))
+    cells = folded.unionByName(empty).groupBy("description", "source", "month").agg(F.sum("value").alias("value"))
+    so_far = Window.partitionBy("description", "source").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    held = cells.withColumn("held", F.coalesce(F.last("value", ignorenulls=True).over(so_far), F.lit(0.0)))
+    months = held.groupBy("month", "source").agg(F.sum("held").alias("gw"), F.max(F.isnull("value")).alias("filled"))
+    return months.select(F.replace(month_text("month"), F.lit("-"), F.lit("")).cast("int").alias("yyyymm"),
+                         "source", "gw", "filled")
+
+
+def statement_monthly_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete monthly capacity series per source from the sector statement (million kW)."""
+    return statement_monthly_capacity_of(_statements(spark, data_dir))

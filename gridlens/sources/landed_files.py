@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.encoding import decode_with_fallback, is_valid_utf8
@@ -98,3 +98,84 @@ def cell(name: str) -> Column:
 def cell_at(position: int) -> Column:
     """The cell at a 0-based position (null where the line is shorter)."""
     return F.get("cells", F.lit(position))
+
+
+# One cell with the comma behind it: quoted, plain, or quoted and never closed.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+\z'
+_ANY_CELL = r'"(?:[^"]++|"")*+"[^,]*+,|(?:[^",][^,]*+)?,|' + _OPEN_QUOTE
+# The rest of a quoted cell that began on an earlier line, up to the next comma.
+_QUOTE_REST = r'^(?:[^"]++|"")*+"[^,]*+,?'
+BLOCK_LINES = 10_000
+
+
+def _cells_with_comma(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_ANY_CELL), F.lit(0))
+
+
+def _leaves_open(text: Column) -> Column:
+    """Whether a quoted cell is still open at the end of a line that begins outside quotes."""
+    return F.element_at(_cells_with_comma(text), -1).rlike("^" + _OPEN_QUOTE)
+
+
+def _open_before(rows: DataFrame, keys: Sequence[str], order: str, opened: Column, out: str) -> DataFrame:
+    """Whether a quotation is open before each row, if it is (``opened``) before the key's first row.
+
+    Each row maps that state to the next: ``from_closed`` and ``from_open`` are what it leaves.
+    The last row that leaves the same from both settles the state; those since then keep or flip it.
+    """
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = (F.col("from_closed") & ~F.col("from_open")).cast("int")
+    marked = rows.withColumn("_flips", F.coalesce(F.sum(flips).over(before), F.lit(0)))
+    settled = F.when(F.col("from_closed") == F.col("from_open"),
+                     F.struct(F.col("from_closed").alias("state"), F.col("_flips").alias("flips")))
+    marked = marked.withColumn("_settled", F.last(settled, ignorenulls=True).over(before))
+    state = F.coalesce(F.col("_settled.state"), opened)
+    since = F.col("_flips") - F.coalesce("_settled.flips", F.lit(0))
+    return marked.withColumn(out, state != (since % 2 == 1)).drop("_flips", "_settled")
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, text): decoded CSV records, each with the line it starts on.
+
+    A quoted cell may span lines; its record is their text joined by line feeds.  Lines are told apart
+    in blocks: what a block does to an open quotation is a small row of its own, so no
+    file is read by one task.  Only the lines of one record come together.
+    """
+    decoded = decoded_lines(lines).select("file_name", "line_no", "text")
+    rest = F.regexp_replace("text", _QUOTE_REST, "")
+    closes = F.col("text").rlike(_QUOTE_REST)
+    marked = decoded.select(
+        "*", F.floor(F.col("line_no") / BLOCK_LINES).alias("block"), _leaves_open(F.col("text")).alias("from_closed"),
+        F.when(closes, _leaves_open(rest)).otherwise(F.lit(True)).alias("from_open"))
+    in_block = ["file_name", "block"]
+    # Each block's effect, worked out from its last line for both states before it.
+    ends = marked
+    for name, opened in (("closed", False), ("open", True)):
+        ends = _open_before(ends, in_block, "line_no", F.lit(opened), f"before_{name}")
+    after = {n: F.when(F.col(f"before_{n}"), F.col("from_open")).otherwise(F.col("from_closed")) for n in ("closed", "open")}
+    blocks = ends.groupBy(*in_block).agg(*(F.max_by(after[n], "line_no").alias(f"from_{n}") for n in after))
+    blocks = _open_before(blocks, ["file_name"], "block", F.lit(False), "opened").select(*in_block, "opened")
+    joined = ends.join(blocks, in_block)
+    inside = F.when(F.col("opened"), F.col("before_open")).otherwise(F.col("before_closed"))
+    starts = joined.select(*in_block, "line_no", "text", F.when(~inside, F.col("line_no")).alias("start"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last = starts.groupBy(*in_block).agg(F.max("start").alias("last")).select(*in_block, F.max("last").over(earlier).alias("carried"))
+    so_far = Window.partitionBy(*in_block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = starts.join(last, in_block).select(
+        "file_name", F.coalesce(F.max("start").over(so_far), "carried").alias("start"), "line_no", "text")
+    records = placed.groupBy("file_name", "start").agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
+    return records.select("file_name", F.col("start").alias("line_no"),
+                          F.array_join(F.col("lines.text"), "\n").alias("text"))
+
+
+def record_cells(records: DataFrame) -> DataFrame:
+    """(file_name, line_no, position, cell): the cells of CSV records, untrimmed; empty ones are ''."""
+    def value(piece: Column) -> Column:
+        cell = F.left(piece, F.length(piece) - 1)
+        quoted = F.regexp_extract(cell, r'^"((?:[^"]++|"")*+)"?([^,]*+)', 1)
+        tail = F.when(cell.rlike("^" + _OPEN_QUOTE), F.lit("")).otherwise(
+            F.regexp_extract(cell, r'^"(?:[^"]++|"")*+"([^,]*+)\z', 1))
+        return F.when(cell.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), tail)).otherwise(cell)
+
+    return records.where("text != ''").select("file_name", "line_no", F.posexplode(
+        F.transform(_cells_with_comma(F.col("text")), value)).alias("position", "cell"))

@@ -18,12 +18,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return path
 
 
-def wide_by_category(long_df: DataFrame, index: str, category: str, value: str,
-                     categories: Sequence[str]) -> DataFrame:
-    """Long (index, category, value) rows as one row per index and one column per category."""
-    return long_df.groupBy(index).pivot(category, list(categories)).agg(F.first(value))
-
-
 def write_wide_csv(wide: DataFrame, path: str, index: str, columns: Sequence[str]) -> str:
     """Write one CSV file with a header, one line per index value in ascending order.
 

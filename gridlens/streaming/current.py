@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from gridlens.functions.text import map_values
 from gridlens.operators.landing import append_batch, read_current
@@ -39,7 +39,7 @@ from gridlens.vocab import FUEL_CODE_SOURCES
 MONTHLY_TOTALS = StructType([
     StructField("location", StringType()), StructField("period", StringType()),
     StructField("source", StringType()), StructField("value", DoubleType()),
-    StructField("summed_at", TimestampType()),
+    StructField("batch", LongType()),
 ])
 
 
@@ -94,25 +94,38 @@ def monthly_totals_of(current: DataFrame) -> DataFrame:
     ).agg(F.sum(F.coalesce("generation", F.lit(0.0))).alias("value"))
 
 
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """(location, period, source, value): of every month, only what the latest batch wrote for it.
+
+    A month is always written whole, so a state that has lost its records leaves no old total behind.
+    A batch that was written twice after a stop counts once.
+    """
+    written = spark.read.schema(MONTHLY_TOTALS).parquet(totals_path)
+    latest = written.groupBy("period").agg(F.max("batch").alias("batch"))
+    return written.join(latest, ["period", "batch"], "left_semi").groupBy("location", "period", "source").agg(
+        F.max("value").alias("value"))
+
+
 def stream_monthly_totals(spark: SparkSession, source: str, table_path: str, totals_path: str,
                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream generation records and keep monthly totals per state and source up to date.
 
     Each micro-batch is appended to the current records; the months it holds are then summed
-    anew from them and appended to the totals, where the latest sum of a month counts.
+    anew from the years that it touches, and appended to the totals with the batch's number.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         mapped = typed_generation(batch.where(F.col("fueltypeid").isin(list(FUEL_CODE_SOURCES))))
         append_batch(mapped, table_path, year_partition())
-        current = read_current(batch.sparkSession, table_path, CURRENT_GENERATION, RECORD_KEY)
+        name, year = year_partition()
+        years = [r[0] for r in mapped.select(year).distinct().collect()]
+        current = read_current(batch.sparkSession, table_path, CURRENT_GENERATION, RECORD_KEY, partitions={name: years})
         touched = current.join(mapped.select("period").distinct(), "period", "left_semi")
-        (monthly_totals_of(touched).withColumn("summed_at", F.current_timestamp())
+        (monthly_totals_of(touched).withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("append").parquet(totals_path))
 
     run_until_caught_up(landed_stream(spark, source, GENERATION_RECORDS, files_per_batch),
                         apply, checkpoint)
-    return read_current(spark, totals_path, MONTHLY_TOTALS, ["location", "period", "source"],
-                        "summed_at").drop("summed_at")
+    return read_totals(spark, totals_path)
 
 
 def _landed_glob(data_dir: str, table: str) -> str:

@@ -79,6 +79,9 @@ STATEMENT_SOURCES: dict[str, str] = {
     "Battery Storage": "Battery",
 }
 
+# Child categories of the statement -> the source that includes them.
+STATEMENT_CHILDREN: dict[str, str] = {"Solar Thermal": "Solar", "Other Biomass": "Wood/Waste"}
+
 # Country electricity table: measure column -> source, in the table's column order
 # (also the column order of the wide world-shares file).
 COUNTRY_MEASURES: dict[str, str] = {

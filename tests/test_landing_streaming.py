@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -171,3 +172,35 @@ def test_a_small_batch_rewrites_nothing_and_an_empty_table_is_empty(spark, scrat
     after = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
     assert before < after
     assert read_current(spark, table, CURRENT_GENERATION, RECORD_KEY).count() == 2
+
+
+def _land(spark, folder, landing, name, rows):
+    """Put hand-built records into the stream's folder as one file."""
+    make_tables(spark, folder, {"generation_records": rows})
+    part = os.path.join(folder, "generation_records.parquet")
+    os.makedirs(landing, exist_ok=True)
+    for file in (f for f in os.listdir(part) if f.endswith(".parquet")):
+        os.link(os.path.join(part, file), os.path.join(landing, f"{name}.parquet"))
+
+
+def test_a_record_that_moves_to_another_state_leaves_the_old_total(spark, scratch):
+    landing, paths = os.path.join(scratch, "landing"), [os.path.join(scratch, n) for n in ("current", "totals", "ckpt")]
+    _land(spark, os.path.join(scratch, "1"), landing, "a", [
+        _gen("2021-01", 1, "COW", "10", "2021-03-01"), _gen("2021-01", 2, "NG", "4", "2021-03-01"),
+        _gen("2020-01", 1, "COW", "3", "2021-03-01")])
+    stream_monthly_totals(spark, landing, *paths)
+    _land(spark, os.path.join(scratch, "2"), landing, "b", [_gen("2021-01", 1, "COW", "10", "2022-03-01", location="CA")])
+    moved = stream_monthly_totals(spark, landing, *paths)
+    assert sorted(tuple(r) for r in moved.collect()) == [
+        ("CA", "2021-01", "Coal", 10.0), ("TX", "2020-01", "Coal", 3.0), ("TX", "2021-01", "Gas", 4.0)]
+
+
+def test_only_the_wanted_years_are_opened(spark, scratch):
+    table = os.path.join(scratch, "table")
+    make_tables(spark, scratch, {"generation_records": [
+        _gen("2020-01", 1, "COW", "3", "2021-03-01"), _gen("2021-01", 1, "COW", "10", "2021-03-01")]})
+    land_generation_batch(read_table(spark, scratch, "generation_records"), table, table + "_q")
+    current = read_current(spark, table, CURRENT_GENERATION, RECORD_KEY, partitions={"year": ["2021"]})
+    assert [r.period for r in current.collect()] == ["2021-01"]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*year", plan)

@@ -12,11 +12,12 @@ from gridlens.operators.landing import latest_per_key
 from gridlens.operators.mix import ordinal_of, share_of_total, stack_bands, top_k
 from gridlens.operators.reshape import (
     pivot_unique,
+    pivot_sum,
     resolve_column,
     select_present,
     unpivot_columns,
 )
-from gridlens.sources.sinks import wide_by_category, write_wide_csv
+from gridlens.sources.sinks import write_wide_csv
 from gridlens.sources.tables import read_csv_table
 
 
@@ -98,8 +99,8 @@ def test_unpivot_and_pivot_round_trip(spark):
     expected = {r.year: tuple(r) for r in wide.collect()}
     back = pivot_unique(long, ["year"], "source", "value", {"A": "a", "B": "b"}, "cell")
     assert {r.year: tuple(r) for r in back.collect()} == expected
-    again = wide_by_category(long, "year", "source", "value", ["A", "B"])
-    assert {r.year: (r.year, r.A, r.B) for r in again.collect()} == expected
+    sums = pivot_sum(long.unionByName(long), ["year"], "source", "value", {"A": "a", "B": "b"})
+    assert {tuple(r) for r in sums.collect()} == {(2020, 2.0, None), (2021, 4.0, 6.0)}
 
 
 def test_select_present_and_resolve_column(spark):
