@@ -15,6 +15,8 @@ once in the scores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ LOOSE = {
 # A text without this cannot hold the kind.
 NEEDED = {"email": "@|\\(at\\)|\\[at\\]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 
-CONTEXT_CHARS = 80
+RUN = 256
 ROUNDS = 3
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
@@ -69,29 +71,51 @@ def _plausible(kind: str, value: Column) -> Column:
     return F.length(value) >= 6
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of the numbers before each place of a non-empty array, then the sum of all.
+
+    Short runs are summed first and then moved by the runs before them, so that long arrays aren't
+    copied once per number.
+    """
+    def sums(some: Column) -> Column:
+        return F.aggregate(some, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def moved(runs: Column) -> Column:
+        pairs = F.arrays_zip(runs.alias("run"), sums(F.transform(runs, lambda r: F.element_at(r, -1))).alias("by"))
+        whole = F.filter(pairs, lambda p: p["run"].isNotNull())
+        return F.flatten(F.transform(whole, lambda p: F.transform(
+            F.slice(p["run"], 1, F.size(p["run"]) - 1), lambda x: x + p["by"])))
+
+    return _with(numbers, lambda all_of_them: _with(
+        F.transform(F.sequence(F.lit(1), F.size(all_of_them), F.lit(RUN)),
+                    lambda at: sums(F.slice(all_of_them, at, F.lit(RUN)))), moved))
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern with their places and the text around them.
+    """Matches of a pattern with their places and the text between them and their neighbours.
 
     The pieces between the matches give each match's place as a running sum.
     """
-    empty = ("cast(array() as array<struct<start:int,end:int,value:string,"
-             "before:string,after:string>>)")
     pieces = F.split(text, pattern, -1)
     cells = F.arrays_zip(pieces.alias("piece"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
-                         F.slice(pieces, 2, 2**31 - 1).alias("next"))
+                         F.slice(pieces, F.lit(2), F.size(pieces)).alias("next"))
 
-    def add(done: Column, cell: Column) -> Column:
-        start = done["at"] + F.length(cell["piece"])
-        end = start + F.length(cell["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), cell["value"].alias("value"),
-                         F.right(cell["piece"], F.lit(CONTEXT_CHARS)).alias("before"),
-                         F.left(cell["next"], F.lit(CONTEXT_CHARS)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(match)).alias("out"))
+    def placed(cells: Column) -> Column:
+        sizes = F.transform(cells, lambda c: F.length(c["piece"]) + F.coalesce(F.length(c["value"]), F.lit(0)))
+        return F.arrays_zip(cells.alias("cell"), running_sums(sizes).alias("at"))
 
-    with_value = F.filter(cells, lambda cell: cell["value"].isNotNull())
-    return F.aggregate(with_value, F.struct(F.lit(0).alias("at"), F.expr(empty).alias("out")),
-                       add, lambda done: done["out"])
+    def match(m: Column) -> Column:
+        start = m["at"] + F.length(m["cell"]["piece"])
+        return F.struct(start.alias("start"), (start + F.length(m["cell"]["value"])).alias("end"),
+                        m["cell"]["value"].alias("value"), m["cell"]["piece"].alias("before"), m["cell"]["next"].alias("after"))
+
+    return F.transform(F.filter(_with(cells, placed), lambda m: m["cell"]["value"].isNotNull()), match)
 
 
 def _marks_of_kind(text: Column, kind: str, strict: bool) -> Column:
@@ -103,8 +127,9 @@ def _marks_of_kind(text: Column, kind: str, strict: bool) -> Column:
             m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
             F.lit(strict).alias("known"),
             (F.lower(m["value"]) if kind in ("email", "ip") else _digits(m["value"])).alias("value"),
-            F.lower(F.regexp_extract(m["before"], r"(\S+\s+\S+)\s*$", 1)).alias("left"),
-            F.lower(F.regexp_extract(m["after"], r"^\s*(\S+\s+\S+)", 1)).alias("right")))
+            # Read backwards, the last two words come first, and the search ends with them.
+            F.lower(F.reverse(F.regexp_extract(F.reverse(m["before"]), r"^\s*+(\S++\s++\S++)", 1))).alias("left"),
+            F.lower(F.regexp_extract(m["after"], r"^\s*+(\S++\s++\S++)", 1)).alias("right")))
     nothing = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,known:boolean,"
                      "value:string,left:string,right:string>>)")
     return F.when(text.rlike(NEEDED[kind]), found).otherwise(nothing)
@@ -139,8 +164,8 @@ def discovered_marks(scanned: DataFrame, rounds: int = ROUNDS, min_seeds: int =
                      min_score: float = MIN_SCORE) -> DataFrame:
     """Spans of identifiers that good patterns surround: key, ``found`` (array of marks).
 
-    ``min_seeds`` known identifiers of one kind must stand in a pattern before it counts;
-    strings that reach ``min_score`` after the last round are accepted.
+    ``min_seeds`` identifiers of one kind, known or found in an earlier round, must stand in a pattern
+    before it counts; strings that reach ``min_score`` after the last round are accepted.
     """
     marks = scanned.select("key", F.explode(F.concat("known", "loose")).alias("m")).select("key", "m.*")
     edges = (marks.select("kind", "value", "known", F.explode(F.array(
@@ -157,18 +182,18 @@ def discovered_marks(scanned: DataFrame, rounds: int = ROUNDS, min_seeds: int =
     seeds = F.element_at(F.array(*(f"seeds{k}" for k in range(len(KINDS)))), F.col("kind") + 1)
     links = (unknown.join(open_patterns, "pattern")
              .select("pattern", "kind", "value", "strings", seeds.alias("seeds"))
-             .where(F.col("seeds") >= min_seeds))
+             .where(F.col("strings") >= min_seeds))
 
     def scored(gained: Column | None, rows: DataFrame) -> DataFrame:
-        share = (F.col("seeds") + (gained if gained is not None else F.lit(0.0))) / (F.col("strings") + 1)
-        miss = F.log(F.greatest(F.lit(1e-9), 1 - share))
-        return rows.groupBy("kind", "value").agg((1 - F.exp(F.sum(miss))).alias("score"))
+        support = F.col("seeds") + (gained if gained is not None else F.lit(0.0))
+        miss = F.log(F.greatest(F.lit(1e-9), 1 - support / (F.col("strings") + 1)))
+        return rows.where(support >= min_seeds).groupBy("kind", "value").agg((1 - F.exp(F.sum(miss))).alias("score"))
 
     scores = scored(None, links)
     for _ in range(rounds - 1):
         gains = (links.join(scores, ["kind", "value"]).groupBy("pattern", "kind")
                  .agg(F.sum(F.when(F.col("score") >= min_score, F.col("score")).otherwise(0.0)).alias("gain")))
-        scores = scored(F.col("gain"), links.join(gains, ["pattern", "kind"]))
+        scores = scored(F.coalesce("gain", F.lit(0.0)), links.join(gains, ["pattern", "kind"], "left"))
     good = scores.where(F.col("score") >= min_score).select("kind", "value")
     return (marks.where("not known").join(good, ["kind", "value"], "left_semi")
             .groupBy("key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("found")))
@@ -230,7 +255,10 @@ def _listed(spans: Column) -> Column:
 def private_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of validated identifiers per document, a digest of them, and all spans as text."""
     spans = private_spans(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return spans.select("doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
