@@ -13,14 +13,14 @@ without hits.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.fuzzy_lexicon import FuzzyLexicon
@@ -95,45 +95,55 @@ def _signs(before: list[str], hit: str, after: list[str]) -> list[str]:
     return [w for w in words if w] + (["<quoted>"] if opened and closed else [])
 
 
-def fit_toxicity(texts: list[str], toxic: list[int], clean_weight: float = 1.0) -> ToxicityModel:
-    """Learn from labelled texts; each clean one stands for ``clean_weight`` times as many as a toxic one."""
-    held: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    words_of_toxic = []
-    for text, label in zip(texts, toxic):
-        words = {_plain(w) for w in (text or "").split()} - {""}
-        held[label].update(words)
-        if label:
-            words_of_toxic.append(words)
-
-    def precision(bad: float, good: float) -> float:
-        return bad / (bad + good * clean_weight) if bad else 0.0
-
-    telling = {w for w, n in held[1].items() if len(w) >= MIN_STEM and precision(n, held[0][w]) >= MIN_PRECISION}
-    docs_of = defaultdict(set)
-    for doc, words in enumerate(words_of_toxic):
-        for w in words & telling:
-            for size in range(MIN_STEM, min(len(w), MAX_STEM) + 1):
-                docs_of[w[:size]].add(doc)
-    good = Counter()
-    for w, n in held[0].items():
-        for size in range(MIN_STEM, min(len(w), MAX_STEM) + 1):
-            if w[:size] in docs_of:
-                good[w[:size]] += n
-    able = {s: d for s, d in docs_of.items()
-            if len(d) >= MIN_DOCS and precision(len(d), good[s]) >= MIN_PRECISION}
-    model, open_docs = ToxicityModel(), set(range(len(words_of_toxic)))
+def _word_rows(sample: DataFrame) -> DataFrame:
+    """Every distinct plain word of each labelled text: doc, toxic, word."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            docs, labels = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for doc, label, text in zip(docs, labels, batch.column(2).to_pylist()):
+                found = [w for w in {_plain(w) for w in text.split()} if len(w) >= MIN_STEM]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc] * len(found), pa.int64()), pa.array([label] * len(found), pa.int32()),
+                     pa.array(found, pa.string())], ["doc", "toxic", "word"])
+
+    return sample.select("doc", F.col("toxic").cast("int"), "text").mapInArrow(words, "doc long, toxic int, word string")
+
+
+def _stems(sample: DataFrame, precision: Callable[[Column, Column], Column]) -> list[Row]:
+    """Beginnings of telling words that toxic texts hold: stem, docs (toxic ones), good, word, of_word.
+
+    Everything is counted in the executors; only stems of enough toxic texts come back.
+    """
+    words = _word_rows(sample).checkpoint()
+    bad = F.count_if(F.col("toxic") == 1)
+    counts = words.groupBy("word").agg(bad.alias("bad"), (F.count("*") - bad).alias("good"))
+    stem = F.explode(F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM))),
+                                 lambda n: F.left("word", n)))
+    telling = counts.where((F.col("bad") > 0) & (precision(F.col("bad"), F.col("good")) >= MIN_PRECISION)).select("word")
+    forms = (words.where("toxic = 1").join(telling, "word", "left_semi").select("doc", "word", stem.alias("stem"))
+                  .groupBy("stem").agg(F.collect_set("doc").alias("docs")).where(F.size("docs") >= MIN_DOCS))
+    held = counts.select("word", "bad", "good", stem.alias("stem")).join(forms.select("stem"), "stem", "left_semi").groupBy(
+        "stem").agg(F.sum("good").alias("good"), F.max(F.struct("bad", "word")).alias("often"))
+    able = forms.join(held, "stem").where(precision(F.size("docs"), F.col("good")) >= MIN_PRECISION)
+    return able.select("stem", "docs", "good", "often.word", F.col("often.bad").alias("of_word")).collect()
+
+
+def _learn_lexicon(stems: list[Row], toxic: int, clean: int) -> ToxicityModel:
+    """Choose entries so that each explains toxic texts which those before it leave open."""
+    able = {r.stem: set(r.docs) for r in stems}
+    rows = {r.stem: r for r in stems}
+    model, open_docs = ToxicityModel(), set().union(*able.values())
 
     def add(entry: str) -> None:
-        forms = Counter(w for d in able[entry] for w in words_of_toxic[d] if w.startswith(entry))
-        word, n = forms.most_common(1)[0]
-        whole = n >= WHOLE_WORD * len(able[entry])
-        (model.terms if whole else model.stems).append(word if whole else entry)
-        often = (len(able[entry]) + 0.5) / (len(words_of_toxic) + 1)
-        seldom = (good[entry] + 0.5) / (len(texts) - len(words_of_toxic) + 1)
-        model.weights[word if whole else entry, 0] = max(0.1, float(np.log(often / seldom)))
+        row = rows[entry]
+        whole = row.of_word >= WHOLE_WORD * len(able[entry])
+        (model.terms if whole else model.stems).append(row.word if whole else entry)
+        often = (len(able[entry]) + 0.5) / (toxic + 1)
+        seldom = (row.good + 0.5) / (clean + 1)
+        model.weights[row.word if whole else entry, 0] = max(0.1, float(np.log(often / seldom)))
 
     # The entry that explains most open documents comes next; gains only fall, so a stale one is put back.
-    ranked = sorted(able, key=lambda s: (-good[s], len(s), s), reverse=True)
+    ranked = sorted(able, key=lambda s: (-rows[s].good, len(s), s), reverse=True)
     gains = [(-len(able[s]), rank) for rank, s in enumerate(ranked)]
     heapify(gains)
     while gains:
@@ -145,38 +155,54 @@ def fit_toxicity(texts: list[str], toxic: list[int], clean_weight: float = 1.0)
         elif now >= MIN_DOCS:
             heappush(gains, (-now, rank))
     # Frequent entries whose documents others explain too.
-    for s in sorted(able, key=lambda s: (-len(able[s]), good[s], -len(s), s)):
-        if len(able[s]) < max(20, len(words_of_toxic) // 50):
+    for s in sorted(able, key=lambda s: (-len(able[s]), rows[s].good, -len(s), s)):
+        if len(able[s]) < max(20, toxic // 50):
             break
         if not any(s.startswith(e) or e.startswith(s) for e in model.terms + model.stems):
             add(s)
-    _fit_use(model, texts, toxic, clean_weight)
     return model
 
 
-def _fit_use(model: ToxicityModel, texts: list[str], toxic: list[int], clean_weight: float) -> None:
+def _hit_rows(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+    """What each labelled text tells about hits: toxic, kind ('fuzzy' or 'sign'), name, edits; each once."""
+    terms, stems = model.terms, model.stems
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = _Finder(terms, stems)
+        for batch in small_batches(batches):
+            rows = []
+            for label, (found, _) in zip(batch.column(0).to_pylist(), finder.hits(batch.column(1))):
+                exact = [h for h in found if h[1] == 0]
+                rows += [(label, "sign", sign, 0) for sign in {s for h in exact for s in h[2]}]
+                rows += [(label, "fuzzy", *hit) for hit in {(e, n) for e, n, _ in found if not exact}]
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int32(), pa.string(), pa.string(), pa.int32()))], ["toxic", "kind", "name", "edits"])
+
+    return sample.select(F.col("toxic").cast("int"), "text").mapInArrow(
+        hits, "toxic int, kind string, name string, edits int")
+
+
+def _fit_use(model: ToxicityModel, sample: DataFrame, toxic: int, clean: int, clean_weight: float) -> None:
     """What misspelled hits and signs around hits say, and the curve from weights to chances."""
-    finder = _Finder(model.terms, model.stems)
-    found = [x for at in range(0, len(texts), 1000) for x in finder.hits(pa.array(texts[at:at + 1000], pa.string()))]
-    fuzzy, signs = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
-    for label, (hits, _) in zip(toxic, found):
-        exact = [h for h in hits if h[1] == 0]
-        for entry, edits in {(e, n) for e, n, _ in hits} if not exact else ():
-            fuzzy[entry, edits][label] += 1
-        for sign in {s for h in exact for s in h[2]}:
-            signs[sign][label] += 1
+    bad_ones = F.count_if(F.col("toxic") == 1)
+    counts = {(r.kind, r.name, r.edits): (r.all - r.bad, r.bad) for r in _hit_rows(sample, model).groupBy(
+        "kind", "name", "edits").agg(F.count("*").alias("all"), bad_ones.alias("bad")).where(
+        (F.col("kind") == "fuzzy") | (F.col("all") >= 5) | (F.col("name") == "<quoted>")).collect()}
     for entry in model.terms:
         for edits in (1, 2):
-            clean, bad = fuzzy[entry, edits]
-            model.weights[entry, edits] = model.weights[entry, 0] * (bad + 10) / (bad + clean * clean_weight + 10.5)
-    usual = sum(toxic) / max(1, len(toxic))
-    model.signs = {s: (bad + 1) / (bad + clean + 1) for s, (clean, bad) in signs.items()
-                   if clean >= 5 and bad < usual * clean}
+            good, bad = counts.get(("fuzzy", entry, edits), (0, 0))
+            model.weights[entry, edits] = model.weights[entry, 0] * (bad + 10) / (bad + good * clean_weight + 10.5)
+    usual = toxic / max(1, toxic + clean)
+    model.signs = {name: (bad + 1) / (bad + good + 1) for (kind, name, _), (good, bad) in counts.items()
+                   if kind == "sign" and good >= 5 and bad < usual * good}
     # Quotation marks take most of a hit's weight until labelled quotations say otherwise.
-    clean, bad = signs["<quoted>"]
-    model.signs["<quoted>"] = (bad + 1) / (bad + clean * clean_weight + 4)
-    x = np.array([model.features(*f) for f in found] or [(1.0, 0.0, 0.0)])
-    y = np.array(toxic or [0], float)
+    good, bad = counts.get(("sign", "<quoted>", 0), (0, 0))
+    model.signs["<quoted>"] = (bad + 1) / (bad + good * clean_weight + 4)
+    # Two numbers a text come back: its hits' weight and its length.
+    found = _features(sample, model, ["toxic"]).toArrow()
+    x = np.column_stack([np.ones(found.num_rows), found.column("hits").to_numpy(), found.column("length").to_numpy()])
+    y = found.column("toxic").to_numpy().astype(float)
     weight = np.where(y == 1, 1.0, clean_weight)
     for _ in range(25):  # Newton's method with a small penalty towards the first curve
         chance = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
@@ -188,31 +214,44 @@ def _fit_use(model: ToxicityModel, texts: list[str], toxic: list[int], clean_wei
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit the model on at most ``rows`` labelled documents of each class.
 
-    ``labels`` needs doc_id and toxic (0 or 1); nulls and documents without a text are passed over.
+    ``labels`` needs doc_id and toxic (0 or 1); nulls and documents without a text are passed over,
+    and rows that repeat count each time.  No text comes to the driver.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     totals = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chosen = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for c in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(
-        "text is not null").select("text", "toxic").toArrow()
+        "text is not null").select("text", "toxic").checkpoint().withColumn("doc", F.monotonically_increasing_id())
     taken = {c: min(rows, totals.get(c, 0)) for c in (0, 1)}
-    weight = (totals.get(0, 0) / max(1, taken[0])) / max(1.0, totals.get(1, 0) / max(1, taken[1]))
-    return fit_toxicity(sample.column(0).to_pylist(), sample.column(1).to_pylist(), max(0.1, weight))
+    ratio = (totals.get(0, 0) / max(1, taken[0])) / max(1.0, totals.get(1, 0) / max(1, taken[1]))
+    clean_weight = max(0.1, ratio)
+    held = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = held.get(1, 0), held.get(0, 0)
+    model = _learn_lexicon(_stems(sample, lambda bad, good: bad / (bad + good * clean_weight)), toxic, clean)
+    _fit_use(model, sample, toxic, clean, clean_weight)
+    return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
-    """``columns`` of every document with its ``toxicity`` (0 to 1) added."""
-    schema = docs.select(*columns).withColumn("toxicity", F.lit(0.0)).schema
+def _features(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
+    """``columns`` of every document with the weight of its hits and the logarithm of its length."""
+    schema = docs.select(*columns).withColumns({"hits": F.lit(0.0), "length": F.lit(0.0)}).schema
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Finder(model.terms, model.stems)
         for batch in small_batches(batches):
             x = np.array([model.features(*f) for f in finder.hits(batch.column(batch.num_columns - 1))])
-            chance = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
             kept = [batch.column(i) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(chance)], [*columns, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(x[:, 1]), pa.array(x[:, 2])], [*columns, "hits", "length"])
 
-    return docs.select(*columns, F.col("text").alias("_scored_text")).mapInArrow(score, schema)
+    return docs.select(*columns, F.col("text").alias("_scored_text")).mapInArrow(features, schema)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
+    """``columns`` of every document with its ``toxicity`` (0 to 1) added."""
+    start, by_hits, by_length = (float(c) for c in model.curve)
+    value = start + by_hits * F.col("hits") + by_length * F.col("length")
+    chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), value))))
+    return _features(docs, model, columns).select(*columns, chance.alias("toxicity"))
 
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
