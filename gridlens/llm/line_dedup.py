@@ -1,13 +1,17 @@
 """Repeated lines across documents, also when one word was inserted, removed or replaced.
 
-Every line is compared with all lines before it (by doc_id, then line number) and goes when
-an earlier one is at most one word away.  Lines under five words stay, for one word
-is too much of them.  Letters A-Z count as lower case and white space doesn't count.
+Lines are taken in order (by doc_id, then line number), and one goes when an earlier line that
+stays has the same words.  From five words on, one word may differ too; in shorter lines that is too
+much of them.  Letters A-Z count as lower case and white space doesn't count.  Lines without
+words stay.
 
 Two lines one word apart have equal first or second halves.  Lines that share no half with any
 other text are settled by that; the others emit the hash of the line without each of its words
-in turn.  Equal hashes are brought together, the earliest line of each is the partner of the
-rest, and the edit distance of every such pair is verified on the words themselves.
+in turn.  Lines with equal hashes meet there and are decided in rounds: a line stays once no earlier
+neighbour is left, and goes once one of them stays.  Whoever goes is verified word by word.
+
+What a scan may skip is told by filters of a fixed size: bits at the places of the wanted
+hashes.  A full filter skips less, and never anything wanted.
 """
 
 from __future__ import annotations
@@ -16,15 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.shingles import mixed, powers, text_words
 from gridlens.llm.word_pieces import small_batches
 
 MIN_WORDS = 5
+FILTER_BITS = 1 << 27
+SEGMENT_BITS = 1 << 16
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# How a key was made: without the word at a certain place, without some word, from the whole line.
+_KINDS = _CUT_HERE, _CUT, _UNCUT = 0, 1, 2
 _WHOLE, _LEFT, _RIGHT, _REPLACED = (np.uint64(x) for x in (3, 5, 7, 11))
 
 
@@ -65,13 +73,14 @@ class LineHashes:
         return mixed(left * _REPLACED + (word - start).astype(np.uint64)), mixed(left * _WHOLE)
 
 
-def one_word_apart(a: list[str], b: list[str]) -> bool:
-    """Whether at most one word was inserted, removed or replaced."""
+def one_word_apart(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether at most one word was inserted, removed or replaced; words are given by their hashes."""
     if abs(len(a) - len(b)) > 1:
         return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    differ = np.flatnonzero(a[:len(b)] != b[:len(a)])
+    same = int(differ[0]) if len(differ) else min(len(a), len(b))
     short, long = sorted((a[same:], b[same:]), key=len)
-    return short[1:] == long[1:] if len(short) == len(long) else short == long[1:]
+    return bool(np.array_equal(short[1:], long[1:]) if len(short) == len(long) else np.array_equal(short, long[1:]))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -82,12 +91,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words, bounds = _joined(batch.column(2))
-        compared = np.flatnonzero(np.diff(bounds) >= MIN_WORDS)
-        start, end = bounds[compared], bounds[compared + 1]
+        full = np.flatnonzero(np.diff(bounds) > 0)
+        start, end = bounds[full], bounds[full + 1]
         hashes = LineHashes(words)
-        keys = hashes.half_keys(start, end)
-        ends = np.arange(len(compared) + 1, dtype=np.int32) * keys.shape[1]
-        taken = pa.array(compared)
+        compared = end - start >= MIN_WORDS
+        keys = hashes.half_keys(start[compared], end[compared])
+        ends = np.concatenate(([0], np.cumsum(compared * keys.shape[1]))).astype(np.int32)
+        taken = pa.array(full)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(taken), batch.column(1).take(taken),
              pa.array(hashes.whole_keys(start, end).view(np.int64)),
@@ -95,75 +105,162 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "line_no", "hash", "halves"])
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 1 << 20):
-        words, bounds = _joined(batch.column(2))
-        hashes = LineHashes(words)
-        lines = np.arange(batch.num_rows)
-        line = np.repeat(lines, np.diff(bounds))
-        replaced, removed = hashes.deletion_keys(bounds[line], bounds[line + 1], np.arange(len(words)))
-        taken = pa.array(np.concatenate((line, line, lines)))
-        keys = np.concatenate((replaced, removed, hashes.whole_keys(bounds[:-1], bounds[1:])))
-        kinds = np.repeat([0, 1, 2], [len(line), len(line), len(lines)])
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that two different lines (by ``hash``) have."""
+    return rows.groupBy(key).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select(key)
+
+
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter with the bit of every key set; the executors make it in segments."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments: dict[int, np.ndarray] = {}
+        for batch in batches:
+            bits = batch.column(0).to_numpy()
+            for segment in np.unique(bits // SEGMENT_BITS):
+                held = segments.setdefault(int(segment), np.zeros(SEGMENT_BITS, bool))
+                held[bits[bits // SEGMENT_BITS == segment] % SEGMENT_BITS] = True
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(taken), batch.column(1).take(taken),
-             pa.array(keys.view(np.int64)), pa.array(kinds, pa.int32())],
-            ["hash", "first", "key", "kind"])
+            [pa.array(list(segments), pa.int64()), pa.array([np.packbits(s).tobytes() for s in segments.values()], pa.binary())],
+            ["segment", "bits"])
+
+    bit = F.pmod(keys[keys.columns[0]], F.lit(FILTER_BITS)).alias("bit")
+    rows = (keys.select(bit).repartition(F.floor(F.col("bit") / SEGMENT_BITS))
+                .mapInArrow(packed, "segment long, bits binary").toArrow())
+    out = np.zeros((FILTER_BITS // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
+    for segment, bits in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+        out[segment] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys.view(np.int64) % (len(bits) * 8)
+    return bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+
+
+def _open_lines(signed: DataFrame) -> DataFrame:
+    """Lines that share a half with another text: hash and first place, each text once."""
+    bits = _filter_of(_shared(signed.select("hash", F.explode("halves").alias("half")), "half"))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = batch.column(3)
+            line = np.repeat(np.arange(len(halves)), np.diff(halves.offsets.to_numpy()))
+            keys = halves.flatten().to_numpy()
+            yield batch.select([0, 1, 2]).take(pa.array(np.unique(line[_passes(bits, keys)])))
+
+    rows = signed.mapInArrow(chosen, "doc_id long, line_no int, hash long")
+    return rows.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """hash, first and line of the wanted lines.  Other lines don't leave their scan."""
+    def place(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+        return mixed(doc.astype(np.int64).view(np.uint64) * _WHOLE + line.astype(np.uint64) * np.uint64(_BASE)).view(np.int64)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(place(*(c.to_numpy() for c in batch.columns)))], ["place"])
+
+    bits = _filter_of(wanted.select("first.doc_id", "first.line_no").mapInArrow(placed, "place long"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            here = _passes(bits, place(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            lines = batch.column(2).filter(pa.array(here))
+            words, bounds = _joined(lines)
+            full = np.diff(bounds) > 0
+            keys = LineHashes(words).whole_keys(bounds[:-1][full], bounds[1:][full])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lines.filter(pa.array(full))], ["hash", "line"])
+
+    lines = _lines(docs).mapInArrow(found, "hash long, line string")
+    return lines.join(wanted, "hash").dropDuplicates(["hash"])
+
+
+def _variants(bits: np.ndarray | None):
+    """Keys of lines without one word and of whole lines; with a filter, only those that pass it."""
+    def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1 << 20):
+            words, bounds = _joined(batch.column(1))
+            hashes = LineHashes(words)
+            lines = np.arange(batch.num_rows)
+            line = np.repeat(lines, np.diff(bounds))
+            replaced, removed = hashes.deletion_keys(bounds[line], bounds[line + 1], np.arange(len(words)))
+            taken = np.concatenate((line, line, lines))
+            keys = np.concatenate((replaced, removed, hashes.whole_keys(bounds[:-1], bounds[1:])))
+            kinds = np.repeat([_CUT_HERE, _CUT, _UNCUT], [len(line), len(line), len(lines)])
+            if bits is not None:
+                kept = _passes(bits, keys)
+                taken, keys, kinds = taken[kept], keys[kept], kinds[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(taken)), pa.array(keys.view(np.int64)), pa.array(kinds, pa.int32())],
+                ["hash", "key", "kind"])
+
+    return variants
+
+
+def _decided(members: DataFrame) -> DataFrame:
+    """Lines that go because of an earlier neighbour that stays: hash and that line's place (keep).
+
+    ``members`` has key, kind, hash and first.  All lines cut at the same place are neighbours; a whole
+    line is the neighbour of those that equal it without a word.
+    """
+    now, gone = members.withColumn("stays", F.lit(False)).checkpoint(), None
+    while not now.where("not stays").isEmpty():
+        alive = [F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"any{k}") for k in _KINDS]
+        staying = [F.min(F.when((F.col("kind") == k) & F.col("stays"), F.col("first"))).alias(f"stay{k}") for k in _KINDS]
+
+        def other(name: str) -> Column:
+            side = F.when(F.col("kind") == _CUT_HERE, F.col(f"{name}{_CUT_HERE}")).when(
+                F.col("kind") == _CUT, F.col(f"{name}{_UNCUT}")).otherwise(F.col(f"{name}{_CUT}"))
+            return F.when(side < F.col("first"), side)
+
+        met = now.join(now.groupBy("key").agg(*alive, *staying), "key")
+        verdicts = met.where("not stays").groupBy("hash").agg(
+            F.min(other("stay")).alias("keep"), F.min(other("any")).alias("waits_for")).checkpoint()
+        goes = verdicts.where("keep is not null").select("hash", "keep")
+        gone = goes if gone is None else gone.unionByName(goes)
+        left = now.join(verdicts, "hash", "left").where("keep is null")
+        now = left.select(*members.columns, (F.col("stays") | F.col("waits_for").isNull()).alias("stays")).checkpoint()
+    return gone if gone is not None else members.select("hash", F.col("first").alias("keep")).where("false")
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, others = (batch.column(i).to_pylist() for i in (0, 1))
-        near = [one_word_apart(a.lower().split(), b.lower().split()) for a, b in zip(lines, others)]
-        yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3)], ["hash", "partner"]).filter(pa.array(near))
+        near = [one_word_apart(a, b) for a, b in zip(text_words(batch.column(0)), text_words(batch.column(1)))]
+        yield batch.select([2, 3]).filter(pa.array(near, pa.bool_()))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per line that goes: doc_id, line_no (from 0), keep_doc_id, keep_line_no, edits (0 or 1).
 
-    The line named to keep is the earliest at that distance.  Rows without doc_id are passed over.
+    The line named to keep stays itself.  Rows without doc_id are passed over.
     """
     docs = docs.where("doc_id is not null")
     place = F.struct("doc_id", "line_no")
     signed = _lines(docs).mapInArrow(
         _signed, "doc_id long, line_no int, hash long, halves array<long>").checkpoint()
-    firsts = signed.groupBy("hash").agg(F.min(place).alias("first"))
-    halves = signed.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b")
-    open_hashes = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    chosen = firsts.join(open_hashes, "hash").select("hash", "first", "first.doc_id", "first.line_no")
-    texts = _lines(docs).join(chosen, ["doc_id", "line_no"]).select("hash", "first", "line").checkpoint()
-    variants = texts.mapInArrow(
-        _variants, "hash long, first struct<doc_id:long,line_no:int>, key long, kind int")
-    # Lines that differ in one place share a key of kind 0; a line equals another without a word
-    # where a key of kind 2 meets one of kind 1.
-    kind = F.col("kind")
-    side = variants.withColumn("replaced", kind == 0)
-    earliest = side.groupBy("key", "replaced").agg(
-        F.min(F.when(kind != 2, F.struct("first", "hash"))).alias("cut"),
-        F.min(F.when(kind == 2, F.struct("first", "hash"))).alias("whole"), F.count("*").alias("n")).where("n > 1")
-    met = side.join(earliest, ["key", "replaced"]).select(
-        "hash", "first", F.when(kind == 1, F.col("whole")).otherwise(F.col("cut")).alias("other"))
-    pairs = met.where("other.first < first").select("hash", F.col("other.hash").alias("partner")).distinct()
-    other_texts = texts.select(F.col("hash").alias("partner"), F.col("line").alias("partner_line"))
-    near = (pairs.join(texts, "hash").join(other_texts, "partner")
-                 .select("line", "partner_line", "hash", "partner").mapInArrow(_verified, "hash long, partner long"))
-    partners = near.join(firsts.select(F.col("hash").alias("partner"), F.col("first").alias("keep")), "partner")
-    partners = partners.groupBy("hash").agg(F.min("keep").alias("keep"))
-    goes = signed.select("hash", place.alias("at")).join(firsts, "hash").join(partners, "hash", "left")
-    goes = goes.where("at != first or keep is not null")
-    keep = F.when(F.col("at") == F.col("first"), F.col("keep")).otherwise(F.col("first"))
-    return goes.select("at.*", keep.alias("k"), (F.col("at") == F.col("first")).cast("int").alias("edits")).select(
+    texts = _texts(docs, _open_lines(signed).checkpoint()).select("hash", "line", "first").checkpoint()
+    cut = "hash long, key long, kind int"
+    bits = _filter_of(_shared(texts.select("hash", "line").mapInArrow(_variants(None), cut), "key"))
+    members = texts.select("hash", "line").mapInArrow(_variants(bits), cut).join(texts.select("hash", "first"), "hash")
+    gone = _decided(members)
+    kept = texts.select(F.col("first").alias("keep"), F.col("line").alias("kept_line"))
+    near = gone.join(texts, "hash").join(kept, "keep").select("line", "kept_line", "hash", "keep").mapInArrow(
+        _verified, "hash long, keep struct<doc_id:long,line_no:int>")
+    firsts = signed.groupBy("hash").agg(F.min(place).alias("first")).join(near, "hash", "left")
+    goes = signed.select("hash", place.alias("at")).join(firsts, "hash").where("at != first or keep is not null")
+    return goes.select("at.*", F.coalesce("keep", "first").alias("k"), F.col("keep").isNotNull().cast("int").alias("edits")).select(
         "doc_id", "line_no", F.col("k.doc_id").alias("keep_doc_id"), F.col("k.line_no").alias("keep_line_no"), "edits")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; a document may end up empty."""
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(F.col("_gone"), i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
+    packed = docs.select(F.struct("*").alias("doc"))
+    joined = packed.join(gone, F.col("doc.doc_id") == gone["doc_id"], "left")
+    kept = F.filter(F.split("doc.text", "\n", -1), lambda line, i: ~F.array_contains(F.col("lines"), i))
+    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_lines_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

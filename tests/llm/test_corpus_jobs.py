@@ -175,9 +175,9 @@ def test_repeated_lines(spark):
              "one two three four FIVE seven\nquite another line of words", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     gone = sorted(map(tuple, line_dedup.repeated_lines(rows).collect()))
-    assert gone == [(1, 0, 0, 0, 0), (1, 1, 0, 0, 1), (2, 0, 0, 0, 1)]
+    assert gone == [(0, 2, 0, 1, 0), (1, 0, 0, 0, 0), (1, 1, 0, 0, 1), (2, 0, 0, 0, 1)]
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()}
-    assert kept == {0: texts[0], 1: "", 2: "quite another line of words", 3: None, 4: ""}
+    assert kept == {0: "one two three four five six\nhi", 1: "", 2: "quite another line of words", 3: None, 4: ""}
 
 
 def test_curve_shards(spark):
