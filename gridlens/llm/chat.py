@@ -20,13 +20,16 @@ TRAINED_ROLE = "assistant"
 
 
 def escape(text: Column) -> Column:
-    """Add a backslash to every control string in a text."""
-    return F.regexp_replace(F.regexp_replace(text, rf"(\\*### {ROLE}: )", r"\\$1"), r"<(\\*/turn>)", r"<\\$1")
+    """Add a backslash to every control string in a text.
+
+    A run of backslashes is only read from its start, so long runs take linear time.
+    """
+    return F.regexp_replace(F.regexp_replace(text, rf"(?<!\\)(\\*+### {ROLE}: )", r"\\$1"), r"<(\\*/turn>)", r"<\\$1")
 
 
 def unescape(text: Column) -> Column:
     """Undo ``escape``."""
-    return F.regexp_replace(F.regexp_replace(text, rf"\\(\\*### {ROLE}: )", "$1"), r"<\\(\\*/turn>)", r"<$1")
+    return F.regexp_replace(F.regexp_replace(text, rf"(?<!\\)\\(\\*+### {ROLE}: )", "$1"), r"<\\(\\*/turn>)", r"<$1")
 
 
 def chat_examples(turns: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ order is cut into runs whose lengths differ by one row at most.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -43,24 +44,36 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def sortable(column: Column, kind: str) -> Column:
-    """A number in the order of the column; of text its first six bytes count, null comes first."""
-    if kind == "string":
-        start = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-        column = F.conv(start, 16, 10)
-    return F.coalesce(column.cast("double"), F.lit(-1.0))
+def _numbered(packed: DataFrame, dimension: str, kind: str, name: str) -> DataFrame:
+    """``packed`` with a number in the order of one of the row's columns; null comes first.
+
+    Whole texts count: their distinct values are sorted, and each gets its place among them.
+    """
+    value = F.col("row")[dimension]
+    if kind != "string":
+        return packed.withColumn(name, F.coalesce(value.cast("double"), F.lit(-math.inf)))
+    values = packed.select(value.alias("value")).where("value is not null").distinct()
+    placed = (values.repartitionByRange("value").sortWithinPartitions("value")
+                    .withColumn("place", F.monotonically_increasing_id().cast("double")).checkpoint())
+    joined = packed.join(placed, value == F.col("value"), "left")
+    return joined.select(*packed.columns, F.coalesce("place", F.lit(-1.0)).alias(name))
 
 
 def curve_shards(rows: DataFrame, dimensions: Sequence[str], shards: int = SHARDS, bits: int = BITS,
                  ties: Sequence[str] = ()) -> DataFrame:
     """``rows`` with _curve (place on the curve), _shard (from 0) and _slot (place in the shard).
 
-    ``ties`` orders rows of one cell, so that a cell with many rows spreads over tasks.
+    ``ties`` orders rows of one cell, so that a cell with many rows spreads over tasks.  Columns of
+    the three names are replaced.
     """
     kinds = dict(rows.dtypes)
-    numbers = [sortable(F.col(d), kinds[d]) for d in dimensions]
+    kept = [c for c in rows.columns if c not in ("_curve", "_shard", "_slot")]
+    packed = rows.select(F.struct(*kept).alias("row"))
+    numbers = [f"number{i}" for i in range(len(dimensions))]
+    for dimension, name in zip(dimensions, numbers):
+        packed = _numbered(packed, dimension, kinds[dimension], name)
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    found = rows.agg(*(F.percentile_approx(n, steps, 10_000).alias(f"q{i}") for i, n in enumerate(numbers))).first()
+    found = packed.agg(*(F.percentile_approx(n, steps, 10_000).alias(f"q{i}") for i, n in enumerate(numbers))).first()
     cuts = [np.unique(q) if q else np.empty(0) for q in found]
 
     @F.pandas_udf("long")
@@ -68,21 +81,21 @@ def curve_shards(rows: DataFrame, dimensions: Sequence[str], shards: int = SHARD
         cells = np.stack([np.searchsorted(q, c, "right") for q, c in zip(cuts, columns)], axis=1)
         return pd.Series(hilbert_index(cells, bits))
 
-    order = ["_curve", *ties]
+    order = [F.col("curve"), *(F.col("row")[t] for t in ties)]
     # The stored order is read twice below: once to count, once to number the rows.
-    stored = (rows.withColumn("_curve", curve(*numbers)).repartitionByRange(*order).sortWithinPartitions(*order)
-                  .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
-    part = F.shiftright("_at", ROWS_IN_PARTITION)
-    sizes = stored.groupBy(part.alias("_part")).count()
-    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    stored = (packed.select("row", curve(*numbers).alias("curve")).repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("at", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("at", ROWS_IN_PARTITION)
+    sizes = stored.groupBy(part.alias("part")).count()
+    before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     # One row per partition of the stored order.
-    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"),
-                          F.sum("count").over(Window.partitionBy()).alias("_all"))
-    ranked = (stored.withColumn("_part", part).join(F.broadcast(starts), "_part")
-                    .withColumn("_rank", F.col("_start") + F.col("_at") % (1 << ROWS_IN_PARTITION)))
-    return (ranked.withColumn("_shard", F.expr(f"int(_rank * {shards} div _all)"))
-                  .withColumn("_slot", F.expr(f"_rank - (_shard * _all + {shards - 1}) div {shards}"))
-                  .drop("_part", "_start", "_all", "_rank", "_at"))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"),
+                          F.sum("count").over(Window.partitionBy()).alias("total"))
+    ranked = (stored.withColumn("part", part).join(F.broadcast(starts), "part")
+                    .withColumn("rank", F.col("start") + F.col("at") % (1 << ROWS_IN_PARTITION))
+                    .withColumn("shard", F.expr(f"int(rank * {shards} div total)")))
+    return ranked.select("row.*", F.col("curve").alias("_curve"), F.col("shard").alias("_shard"),
+                         F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("_slot"))
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
