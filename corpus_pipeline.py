@@ -4,6 +4,10 @@ Toxic documents go first, then exact and near duplicates (one of each group stay
 data in the rest is masked, and the documents are packed into sequences of 1,024 tokens.
 Every stage reads all that the one before it kept; all but the last return the columns of
 ``documents``.
+
+Null and empty texts are equal to each other, so one document of them stays and is packed as the
+end mark alone.  Of equal texts the row with the smallest doc_id stays.  Further columns pass
+through, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
