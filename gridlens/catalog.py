@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import capacity, consumption, fleet, generation, landed, landing, load_review
+from gridlens.plans import capacity, consumption, fleet, generation, landed, landing, load_review, mix_types
 from gridlens.plans import plants, regional, statement, trends, world
 from gridlens.streaming import current
 
@@ -119,6 +119,8 @@ REPORTS: dict[str, Report] = {
     "trailing_year_generation_mix": trends.trailing_year_generation_mix,
     "generation_share_vintages": trends.generation_share_vintages,
     "long_run_generation_mix": trends.long_run_generation_mix,
+    "generation_forecast": trends.generation_forecast,
+    "generation_mix_types": mix_types.generation_mix_types,
     "unreadable_measures": load_review.unreadable_measures,
     "fossil_fuel_cost": consumption.fossil_fuel_cost,
     "energy_self_sufficiency": consumption.energy_self_sufficiency,
