@@ -6,7 +6,8 @@ of their projected distance and computes true inner products there.  A projected
 the true one times a chi-square variable, so the search stops once a vector closer than the
 neighbours found would, with the wanted confidence, have come up already.
 
-Candidates and queries meet block by block; every query sees every block.  Vectors that are
+Candidates and queries meet block by block; every query sees every block.  A block of queries is
+large, since each one costs a copy of all vectors, and is searched a slice at a time.  Vectors that are
 null, zero or not finite take no part.  Of rows with one id the smallest vector counts.
 Vectors of different lengths are not compared.
 """
@@ -26,7 +27,8 @@ DIRECTIONS = 8
 CONFIDENCE = 0.97
 LEAF = 256
 BLOCK_VECTORS = 10_000
-BLOCK_QUERIES = 1_000
+BLOCK_QUERIES = 20_000
+QUERIES_AT_ONCE = 1_000
 
 
 def chi_square_bound(confidence: float, degrees: int) -> float:
@@ -49,44 +51,49 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return _leaves(points, order[:len(order) // 2]) + _leaves(points, order[len(order) // 2:])
 
 
-def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-                 k: int, confidence: float = CONFIDENCE) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` best among ``vectors``: query id, ids, inner products (best first)."""
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    largest = squares.max()
-    directions = np.random.default_rng(5).standard_normal((vectors.shape[1] + 1, DIRECTIONS))
-    points = np.column_stack([vectors, np.sqrt(largest - squares)]) @ directions
-    targets = queries @ directions[:-1]
-    leaves = _leaves(points, np.arange(len(points)))
-    gaps = np.empty((len(queries), len(leaves)))
-    for i, leaf in enumerate(leaves):
-        low, high = points[leaf].min(0), points[leaf].max(0)
-        gaps[:, i] = (np.maximum(0, np.maximum(low - targets, targets - high)) ** 2).sum(1)
-    order = np.argsort(gaps, axis=1)
-    bound = chi_square_bound(confidence, DIRECTIONS)
-    scores = np.full((len(queries), len(vectors)), -np.inf)
-    best = np.full((len(queries), k), -np.inf)
-    own = np.einsum("ij,ij->i", queries, queries) + largest
-    active = np.arange(len(queries))
-    for step in range(len(leaves)):
-        at = order[active, step]
-        # The distance that the last of the k neighbours found so far has.
-        active = active[gaps[active, at] < bound * np.maximum(0, own[active] - 2 * best[active, 0]) + 1e-9]
-        at = order[active, step]
-        for i in np.unique(at):
-            who, leaf = active[at == i], leaves[i]
-            found = queries[who] @ vectors[leaf].T
-            found[query_ids[who][:, None] == ids[leaf][None, :]] = -np.inf
-            scores[np.ix_(who, leaf)] = found
-            best[who] = np.partition(np.concatenate([best[who], found], axis=1), -k, axis=1)[:, -k:]
-            best[who, 0] = best[who].min(1)
-    out = []
-    for i, query in enumerate(queries):
-        near = np.flatnonzero((scores[i] >= best[i].min() - 1e-9) & (scores[i] > -np.inf))
-        exact = np.einsum("ij,j->i", vectors[near], query)
-        first = np.lexsort((ids[near], -exact))[:k]
-        out.append((query_ids[i], ids[near][first], exact[first]))
-    return out
+class ProjectedVectors:
+    """A block of vectors with the kd-tree of their projections, built once for many slices of queries."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        self.vectors, self.ids, self.largest = vectors, ids, squares.max()
+        self.directions = np.random.default_rng(5).standard_normal((vectors.shape[1] + 1, DIRECTIONS))
+        points = np.column_stack([vectors, np.sqrt(self.largest - squares)]) @ self.directions
+        self.leaves = _leaves(points, np.arange(len(points)))
+        self.corners = [(points[leaf].min(0), points[leaf].max(0)) for leaf in self.leaves]
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int, confidence: float = CONFIDENCE
+               ) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its ``k`` best: query id, ids, inner products (best first)."""
+        vectors, ids, leaves = self.vectors, self.ids, self.leaves
+        targets = queries @ self.directions[:-1]
+        gaps = np.column_stack([(np.maximum(0, np.maximum(low - targets, targets - high)) ** 2).sum(1)
+                                for low, high in self.corners])
+        order = np.argsort(gaps, axis=1)
+        bound = chi_square_bound(confidence, DIRECTIONS)
+        scores = np.full((len(queries), len(vectors)), -np.inf)
+        best = np.full((len(queries), k), -np.inf)
+        own = np.einsum("ij,ij->i", queries, queries) + self.largest
+        active = np.arange(len(queries))
+        for step in range(len(leaves)):
+            at = order[active, step]
+            # The distance that the last of the k neighbours found so far has.
+            active = active[gaps[active, at] < bound * np.maximum(0, own[active] - 2 * best[active, 0]) + 1e-9]
+            at = order[active, step]
+            for i in np.unique(at):
+                who, leaf = active[at == i], leaves[i]
+                found = queries[who] @ vectors[leaf].T
+                found[query_ids[who][:, None] == ids[leaf][None, :]] = -np.inf
+                scores[np.ix_(who, leaf)] = found
+                best[who] = np.partition(np.concatenate([best[who], found], axis=1), -k, axis=1)[:, -k:]
+                best[who, 0] = best[who].min(1)
+        out = []
+        for i, query in enumerate(queries):
+            near = np.flatnonzero((scores[i] >= best[i].min() - 1e-9) & (scores[i] > -np.inf))
+            exact = np.einsum("ij,j->i", vectors[near], query)
+            first = np.lexsort((ids[near], -exact))[:k]
+            out.append((query_ids[i], ids[near][first], exact[first]))
+        return out
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -119,8 +126,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            found = search_block(_matrix(left["embedding"]), left["vec_id"].to_numpy(),
-                                 _matrix(right["embedding"]), right["vec_id"].to_numpy(), k, confidence)
+            index = ProjectedVectors(_matrix(left["embedding"]), left["vec_id"].to_numpy())
+        for start in range(0, right.num_rows if left.num_rows else 0, QUERIES_AT_ONCE):
+            part = right.slice(start, QUERIES_AT_ONCE)
+            found += index.search(_matrix(part["embedding"]), part["vec_id"].to_numpy(), k, confidence)
         return pa.table({
             "query_id": pa.array([q for q, i, _ in found for _ in i], pa.int64()),
             "vec_id": pa.array([v for _, i, _ in found for v in i], pa.int64()),
