@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.key_filters import SEGMENT_BITS, filter_of, passes
 from gridlens.llm.shingles import mixed, powers, text_words
 from gridlens.llm.word_pieces import small_batches
 
 MIN_WORDS = 5
-FILTER_BITS = 1 << 27
-SEGMENT_BITS = 1 << 16
+FILTER_BITS = 2_048 * SEGMENT_BITS
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # How a key was made: without the word at a certain place, without some word, from the whole line.
@@ -110,43 +110,16 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select(key)
 
 
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """A filter with the bit of every key set; the executors make it in segments."""
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
-        for batch in batches:
-            bits = batch.column(0).to_numpy()
-            for segment in np.unique(bits // SEGMENT_BITS):
-                held = segments.setdefault(int(segment), np.zeros(SEGMENT_BITS, bool))
-                held[bits[bits // SEGMENT_BITS == segment] % SEGMENT_BITS] = True
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(segments), pa.int64()), pa.array([np.packbits(s).tobytes() for s in segments.values()], pa.binary())],
-            ["segment", "bits"])
-
-    bit = F.pmod(keys[keys.columns[0]], F.lit(FILTER_BITS)).alias("bit")
-    rows = (keys.select(bit).repartition(F.floor(F.col("bit") / SEGMENT_BITS))
-                .mapInArrow(packed, "segment long, bits binary").toArrow())
-    out = np.zeros((FILTER_BITS // SEGMENT_BITS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-        out[segment] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys.view(np.int64) % (len(bits) * 8)
-    return bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
-
-
 def _open_lines(signed: DataFrame) -> DataFrame:
     """Lines that share a half with another text: hash and first place, each text once."""
-    bits = _filter_of(_shared(signed.select("hash", F.explode("halves").alias("half")), "half"))
+    bits = filter_of(_shared(signed.select("hash", F.explode("halves").alias("half")), "half"), FILTER_BITS)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             halves = batch.column(3)
             line = np.repeat(np.arange(len(halves)), np.diff(halves.offsets.to_numpy()))
             keys = halves.flatten().to_numpy()
-            yield batch.select([0, 1, 2]).take(pa.array(np.unique(line[_passes(bits, keys)])))
+            yield batch.select([0, 1, 2]).take(pa.array(np.unique(line[passes(bits, keys)])))
 
     rows = signed.mapInArrow(chosen, "doc_id long, line_no int, hash long")
     return rows.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
@@ -161,11 +134,11 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(place(*(c.to_numpy() for c in batch.columns)))], ["place"])
 
-    bits = _filter_of(wanted.select("first.doc_id", "first.line_no").mapInArrow(placed, "place long"))
+    bits = filter_of(wanted.select("first.doc_id", "first.line_no").mapInArrow(placed, "place long"), FILTER_BITS)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            here = _passes(bits, place(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            here = passes(bits, place(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
             lines = batch.column(2).filter(pa.array(here))
             words, bounds = _joined(lines)
             full = np.diff(bounds) > 0
@@ -189,7 +162,7 @@ def _variants(bits: np.ndarray | None):
             keys = np.concatenate((replaced, removed, hashes.whole_keys(bounds[:-1], bounds[1:])))
             kinds = np.repeat([_CUT_HERE, _CUT, _UNCUT], [len(line), len(line), len(lines)])
             if bits is not None:
-                kept = _passes(bits, keys)
+                kept = passes(bits, keys)
                 taken, keys, kinds = taken[kept], keys[kept], kinds[kept]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(taken)), pa.array(keys.view(np.int64)), pa.array(kinds, pa.int32())],
@@ -241,7 +214,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         _signed, "doc_id long, line_no int, hash long, halves array<long>").checkpoint()
     texts = _texts(docs, _open_lines(signed).checkpoint()).select("hash", "line", "first").checkpoint()
     cut = "hash long, key long, kind int"
-    bits = _filter_of(_shared(texts.select("hash", "line").mapInArrow(_variants(None), cut), "key"))
+    bits = filter_of(_shared(texts.select("hash", "line").mapInArrow(_variants(None), cut), "key"), FILTER_BITS)
     members = texts.select("hash", "line").mapInArrow(_variants(bits), cut).join(texts.select("hash", "first"), "hash")
     gone = _decided(members)
     kept = texts.select(F.col("first").alias("keep"), F.col("line").alias("kept_line"))

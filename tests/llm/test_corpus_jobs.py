@@ -65,6 +65,25 @@ def test_near_duplicates(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_store_little_for_texts_without_a_partner(spark):
+    """Made-up texts of words that no other text has, and one pair."""
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    texts = [" ".join(f"{i}w{j}" for j in range(3000)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " more"])), "doc_id long, text string")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored():
+        return sum(p.stat().st_size for p in folder.rglob("part-*"))
+
+    before = stored()
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert {r.doc_id for r in left.select("doc_id").collect()} == set(range(60))
+    # The prefixes of all sets take 430,000 bytes.
+    assert stored() - before < 150_000
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(50).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 90), (7, 7)]))
     found = {r.id: r.component for r in connected_components(chain).collect()}
