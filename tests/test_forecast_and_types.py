@@ -44,6 +44,7 @@ def test_forecasts_use_nothing_of_the_test_year_and_beat_the_year_before(spark,
     first = min(period for _, _, period in tested)
     known = {(r.location, r.source, r.period): r
              for r in forecast_of(records.where(f"period < '{first}'")).collect()}
+    records.unpersist()  # other tests read the plans of reports over this table
     future = {key: r.forecast for key, r in known.items() if r.run == "future"}
     assert future.keys() == tested.keys()
     assert all(math.isclose(future[key], r.forecast, rel_tol=1e-9, abs_tol=1e-6) for key, r in tested.items())
