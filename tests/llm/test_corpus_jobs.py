@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridlens.llm import encoding, exact_dedup, line_dedup, near_duplicates, neighbours, packing
-from gridlens.llm import private_data, sharding, toxicity
+from gridlens.llm import encoding, exact_dedup, key_filters, line_dedup, near_duplicates, neighbours
+from gridlens.llm import packing, private_data, sharding, toxicity
 from gridlens.llm.chat import chat_examples, conversation_digests, read_turns
 from gridlens.llm.components import connected_components
 from gridlens.llm.fuzzy_lexicon import FuzzyLexicon
@@ -84,6 +84,14 @@ def test_near_duplicates_store_little_for_texts_without_a_partner(spark):
     assert stored() - before < 150_000
 
 
+def test_filter_of_few_keys_is_small(spark):
+    wanted = [7 ** k * (-1) ** k for k in range(20)]
+    bits = key_filters.filter_of(spark.createDataFrame([(k,) for k in wanted], "key long"))
+    assert key_filters.passes(bits, np.array(wanted)).all()
+    assert not key_filters.passes(bits, np.arange(10**9, 10**9 + 1_000)).all()
+    assert bits.nbytes <= 10_000  # a filter for any number of keys takes 16 MB
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(50).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 90), (7, 7)]))
     found = {r.id: r.component for r in connected_components(chain).collect()}
