@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import to_number
 from gridlens.functions.text import map_values, year_prefix
 from gridlens.operators.landing import latest_per_key
-from gridlens.operators.spells import month_number, number_spells
+from gridlens.operators.spells import month_number, number_spells, unchanged_spells
 from gridlens.plans.capacity import GENERATOR, SNAPSHOT_KEY, capacity_text, is_december
 from gridlens.plans.generation import PUBLISHED_TOTAL_CODE, RECORD_KEY
 from gridlens.session import work_path
@@ -52,8 +52,7 @@ def generator_history_of(snapshots: DataFrame) -> DataFrame:
     state = ["status", "technology", "capacity_mw"]
     current = latest_per_key(snapshots, SNAPSHOT_KEY, "fetched_at", {
         "status": "status", "technology": "technology", "capacity_mw": to_number(capacity_text())})
-    spells = number_spells(current, GENERATOR, state).groupBy(*GENERATOR, "spell", *state).agg(
-        F.min("period").alias("valid_from"), F.max("period").alias("valid_to"), F.count("*").alias("months"))
+    spells = unchanged_spells(current, GENERATOR, state)
     return spells.select(*GENERATOR, "valid_from", "valid_to", "months", *state,
                          (F.col("valid_to") == latest_month).alias("ongoing"))
 

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from gridlens.catalog import REPORTS
+from gridlens.plans.fleet import generator_history_of
+from gridlens.sources.tables import read_table
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -53,3 +55,8 @@ def test_plant_reports_aggregate_before_joining(spark, small):
     join_at = plan.find("Join Inner")
     assert join_at >= 0
     assert "Aggregate" in plan[join_at:], "records are summed per plant before the join"
+
+
+def test_generator_history_sorts_monthly_records_once(spark, small):
+    plan = _plan(generator_history_of(read_table(spark, small, "generator_snapshots")))
+    assert plan.count("Sort [") == 3  # two find the latest landings, one orders each generator's months
