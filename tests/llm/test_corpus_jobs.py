@@ -148,6 +148,28 @@ def test_word_table_encodes_like_the_library():
         assert not wrong
 
 
+def test_word_table_asks_for_few_words_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    table = WordTable(path)
+    asked = []
+
+    class Recorded:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return self.tokenizer.encode_batch_fast(words, **options)
+
+    whole = table.tokenizer
+    table.tokenizer = Recorded(whole)
+    text = " ".join(f"word{i}" for i in range(10_000))
+    ids, bounds = table.encode(pa.array([text, None, text]))
+    expected = whole.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == expected * 2 and bounds.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
+    assert sum(asked) >= 10_000 and max(asked) <= 5_000
+
+
 def test_toxicity_learns_words_stems_and_misspellings(spark):
     # Made-up labels: "nastyword" and words that begin with "grumb" mark toxic texts.
     texts = [f"plain talk number{i} and more" for i in range(80)]
